@@ -83,7 +83,7 @@ def basket_units(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_V
 
 
 def order_values(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
-    """Per order with a matched unit: ``date, value, tax, units`` over all its rows.
+    """Per order with a matched unit: ``date, value, tax, units, priced_units`` over all its rows.
 
     Units of one order row sit in one task, so the partial aggregate collapses
     them before the shuffle on ``order_id``.
@@ -91,7 +91,7 @@ def order_values(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_V
     return (basket_units(orders, products, reduced_names)
             .groupBy("order_id", "date")
             .agg(F.sum("price").alias("value"), F.sum("unit_vat").alias("tax"),
-                 F.count(F.lit(1)).alias("units")))
+                 F.count(F.lit(1)).alias("units"), F.count("price").alias("priced_units")))
 
 
 def order_items(ua: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
