@@ -16,7 +16,7 @@ from deliverylens.functions.money import MONEY
 from deliverylens.functions.tariff import DEFAULT_TARIFF, MonthTariff, DatedTariff, term
 from deliverylens.functions.vat import REDUCED_VAT_NAMES
 from deliverylens.operators.orders import (
-    distinct_orders, live_create_rows, live_orders, order_values, priced_products,
+    distinct_orders, live_create_rows, live_orders, order_totals, order_values, priced_products,
 )
 from deliverylens.sources.schemas import DELIVER
 
@@ -48,6 +48,29 @@ def daily_sales(ua: DataFrame, orders: DataFrame, products: DataFrame, dedupe: b
                  F.count(F.lit(1)).alias("priced_orders")))
 
 
+def daily_order_totals(ua: DataFrame, orders: DataFrame, products: DataFrame, dedupe: bool = False,
+                       reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
+    """``date, revenue, tax, priced_orders, orders`` per creation day of a live order.
+
+    One pass over the orders yields both the revenue side and the count of
+    live orders created (the assembly cost driver), with one shuffle on
+    ``order_id`` and one small one on ``date``.
+    """
+    live = live_orders(ua)
+    if dedupe:
+        totals = order_totals(distinct_orders(orders), products, reduced_names)
+        j = totals.join(live.select("order_id"), "order_id").withColumn("weight", F.lit(1).cast("long"))
+    else:
+        j = order_totals(orders, products, reduced_names).join(live, "order_id") \
+            .withColumnRenamed("user_rows", "weight")
+    w = F.col("weight").cast("decimal(18,0)")
+    return (j.groupBy("date")
+            .agg(F.sum(F.col("value") * w).cast(MONEY).alias("revenue"),
+                 F.sum(F.col("tax") * w).cast(MONEY).alias("tax"),
+                 F.count(F.when(F.col("units") > 0, F.lit(1))).alias("priced_orders"),
+                 F.count(F.lit(1)).alias("orders")))
+
+
 def daily_revenue(ua: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and distinct priced orders by creation day (``date, revenue, priced_orders``)."""
     return daily_sales(ua, orders, products).select("date", "revenue", "priced_orders")
@@ -125,13 +148,25 @@ def _cost(tariff, date, orders, delivered, couriers) -> F.Column:
             + term(tariff, date, "bonus") * couriers).cast(MONEY)
 
 
+def courier_days(ua: DataFrame, ca: DataFrame, threshold: int = 5) -> DataFrame:
+    """``date, delivered, couriers`` per day with a courier event on a live order."""
+    return daily_deliveries(ua, ca).join(bonus_couriers(ua, ca, threshold), "date", "left")
+
+
 def cost_inputs(ua: DataFrame, ca: DataFrame, orders: DataFrame,
                 tariff: MonthTariff | DatedTariff = DEFAULT_TARIFF) -> tuple[DataFrame, DataFrame]:
     """Daily live orders created, and daily ``delivered``/``couriers`` from courier events."""
-    created = daily_orders(ua, orders)
-    courier_days = (daily_deliveries(ua, ca)
-                    .join(bonus_couriers(ua, ca, tariff.bonus_threshold), "date", "left"))
-    return created, courier_days
+    return daily_orders(ua, orders), courier_days(ua, ca, tariff.bonus_threshold)
+
+
+def costs_of(tariff: MonthTariff | DatedTariff, zero_missing: bool = False) -> F.Column:
+    """Cost of a day from its ``date, orders, delivered, couriers`` columns.
+
+    NULL counts make the cost NULL unless ``zero_missing`` takes them as zero.
+    """
+    if zero_missing:
+        return _cost(tariff, F.col("date"), _zero("orders"), _zero("delivered"), _zero("couriers"))
+    return _cost(tariff, F.col("date"), F.col("orders"), F.col("delivered"), F.col("couriers"))
 
 
 def daily_costs(ua: DataFrame, ca: DataFrame, orders: DataFrame,
@@ -142,14 +177,11 @@ def daily_costs(ua: DataFrame, ca: DataFrame, orders: DataFrame,
     no courier event on a live order.  Given ``all_days`` (a ``date`` column),
     one row per such day with every missing count taken as zero.
     """
-    created, courier_days = cost_inputs(ua, ca, orders, tariff)
+    created, by_courier = cost_inputs(ua, ca, orders, tariff)
     if all_days is None:
-        j = created.join(courier_days, "date", "left")
-        return j.select("date", _cost(tariff, F.col("date"), F.col("orders"), F.col("delivered"),
-                                      F.col("couriers")).alias("costs"))
-    j = all_days.join(created, "date", "left").join(courier_days, "date", "left")
-    return j.select("date", _cost(tariff, F.col("date"), _zero("orders"), _zero("delivered"),
-                                  _zero("couriers")).alias("costs"))
+        return created.join(by_courier, "date", "left").select("date", costs_of(tariff).alias("costs"))
+    j = all_days.join(created, "date", "left").join(by_courier, "date", "left")
+    return j.select("date", costs_of(tariff, zero_missing=True).alias("costs"))
 
 
 def unit_vat_table(products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:

@@ -9,6 +9,8 @@ reuses its hash partitioning instead of shuffling it again.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ def live_create_rows(ua: DataFrame) -> DataFrame:
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order; repeated rows of an order are identical copies."""
-    return orders.dropDuplicates()
+    """One row per order; repeated rows of an order are identical copies.
+
+    Keyed on ``order_id`` alone, so the result is hash-partitioned by
+    ``order_id`` and later joins on it need no further shuffle.
+    """
+    return orders.dropDuplicates(["order_id"])
 
 
 def priced_products(products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
@@ -56,18 +62,21 @@ def priced_products(products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> Dat
             .withColumn("unit_vat", unit_vat("price", "vat_rate")))
 
 
+@lru_cache(maxsize=32)
+def catalogue_is_small(products: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -> bool:
+    """Whether the catalogue has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return products.limit(max_rows + 1).count() <= max_rows
+
+
 def product_side(products: DataFrame, reduced_names=REDUCED_VAT_NAMES,
                  max_rows: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
     """Catalogue for the basket join, broadcast when it is proven small.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger catalogue is
-    joined by shuffle on ``product_id``, where adaptive execution splits the
-    partitions of very popular products.
+    A larger catalogue is joined by shuffle on ``product_id``, where adaptive
+    execution splits the partitions of very popular products.
     """
     side = priced_products(products, reduced_names)
-    if products.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    return F.broadcast(side) if catalogue_is_small(products, max_rows) else side
 
 
 def basket_units(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
@@ -82,6 +91,20 @@ def basket_units(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_V
     return units.join(product_side(products, reduced_names), "product_id")
 
 
+def order_totals(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
+    """Per order and creation day, matched or not: ``value, tax, units, priced_units`` over all its rows.
+
+    Empty and NULL baskets and unknown ids keep the order with ``units = 0``
+    and NULL value, so one aggregate serves both revenue and order counts.
+    """
+    units = orders.select("order_id", F.to_date("creation_time").alias("date"),
+                          F.explode_outer("product_ids").alias("product_id"))
+    return (units.join(product_side(products, reduced_names), "product_id", "left")
+            .groupBy("order_id", "date")
+            .agg(F.sum("price").alias("value"), F.sum("unit_vat").alias("tax"),
+                 F.count("name").alias("units"), F.count("price").alias("priced_units")))
+
+
 def order_values(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
     """Per order with a matched unit: ``date, value, tax, units, priced_units`` over all its rows.
 

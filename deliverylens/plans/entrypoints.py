@@ -362,14 +362,14 @@ def live_gross_profit(spark, folder):
     q = refresh.live_gross_profit(spark, _sources(folder), read_table(spark, folder, "products"), out,
                                   os.path.join(out, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "report")).orderBy("date")
+    return refresh.read_report(spark, out)
 
 
 def live_hourly_cancel_rate(spark, folder):
     out = run_folder(spark, "live_hourly_cancel_rate")
     q = hourly_stream.live_hourly_cancel_rate(spark, _sources(folder), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "report")).orderBy("hour")
+    return hourly_stream.read_report(spark, out)
 
 
 def incremental_gross_profit(spark, folder, batches: int = 4):

@@ -66,15 +66,16 @@ def gross_profit(t: DeliveryTables, tariff: MonthTariff | DatedTariff = DEFAULT_
     ``dedupe`` counts each live order's basket once.
     """
     ua, ca, o, p = t.user_actions, t.courier_actions, t.orders, t.products
-    sales = fin.daily_sales(ua, o, p, dedupe=dedupe, reduced_names=reduced_names)
+    totals = fin.daily_order_totals(ua, o, p, dedupe=dedupe, reduced_names=reduced_names)
+    by_courier = fin.courier_days(ua, ca, tariff.bonus_threshold)
     if all_days:
-        days = all_report_days(t)
-        costs = fin.daily_costs(ua, ca, o, tariff, all_days=days)
-        daily = (costs.join(sales, "date", "left")
-                 .select("date", F.coalesce("revenue", F.lit(0)).alias("revenue"), "costs",
-                         F.coalesce("tax", F.lit(0)).alias("tax")))
+        j = all_report_days(t).join(totals, "date", "left").join(by_courier, "date", "left")
+        daily = j.select("date", F.coalesce("revenue", F.lit(0)).alias("revenue"),
+                         fin.costs_of(tariff, zero_missing=True).alias("costs"),
+                         F.coalesce("tax", F.lit(0)).alias("tax"))
     else:
-        daily = sales.join(fin.daily_costs(ua, ca, o, tariff), "date", "left")
+        j = totals.filter(F.col("priced_orders") > 0).join(by_courier, "date", "left")
+        daily = j.select("date", "revenue", fin.costs_of(tariff).alias("costs"), "tax")
     return profit_columns(daily).orderBy("date")
 
 

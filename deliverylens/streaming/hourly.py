@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from deliverylens.functions.money import pct
 from deliverylens.sources.schemas import CANCEL, DELIVER
 from deliverylens.streaming.ingest import read_if_exists
-from deliverylens.streaming.refresh import change_stream
+from deliverylens.streaming.refresh import change_stream, read_latest_version, write_version
 
 STATE_SCHEMA = "hour int, has_order boolean, cancelled boolean, delivered boolean"
 DELTA_SCHEMA = "hour int, d_orders long, d_delivered long, d_canceled long"
@@ -79,6 +79,12 @@ def hourly_report(counts: DataFrame) -> DataFrame:
             .orderBy("hour"))
 
 
+def read_report(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly table written by :func:`live_hourly_cancel_rate` after its latest micro-batch."""
+    return (read_latest_version(spark, os.path.join(root, "report"))
+            .select("hour", "delivered", "canceled", "cancel_rate").orderBy("hour"))
+
+
 def live_hourly_cancel_rate(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Streaming job keeping ``<root>/hourly`` (versioned counts) and ``<root>/report`` current."""
@@ -100,8 +106,7 @@ def live_hourly_cancel_rate(spark: SparkSession, sources: dict[str, str], root:
                   .withColumn("version", F.lit(batch_id).cast("long")))
         (summed.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(os.path.join(root, "hourly")))
-        hourly_report(latest_hourly(spark, root)).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(root, "report"))
+        write_version(hourly_report(latest_hourly(spark, root)), os.path.join(root, "report"), batch_id)
 
     writer = deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -118,6 +118,24 @@ def report(spark: SparkSession, root: str) -> DataFrame:
     return profit_columns(daily).select(GROSS_PROFIT_COLUMNS).orderBy("date")
 
 
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as ``<path>/version=<n>``, replacing only an earlier attempt of that same version."""
+    (df.withColumn("version", F.lit(version).cast("long")).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest ``version=<n>`` folder under ``path``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(newest, "version").drop("version")
+
+
+def read_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report table written by :func:`live_gross_profit` after its latest micro-batch."""
+    return read_latest_version(spark, os.path.join(root, "report")).select(GROSS_PROFIT_COLUMNS).orderBy("date")
+
+
 CHANGE_SCHEMA = ("kind string, actor_id bigint, order_id bigint, action string, time timestamp_ntz, "
                  "creation_time timestamp_ntz, product_ids array<bigint>")
 
@@ -165,7 +183,7 @@ def live_gross_profit(spark: SparkSession, sources: dict[str, str], products: Da
         batch = batch.persist()
         ua, ca, o = split_changes(batch)
         out = apply_batch(spark, root, products, batch_id, ua, ca, o, tariff)
-        out.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "report"))
+        write_version(out, os.path.join(root, "report"), batch_id)
         batch.unpersist()
 
     writer = (change_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(apply)

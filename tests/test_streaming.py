@@ -100,8 +100,7 @@ def test_live_gross_profit_restart_and_replay(spark, scratch):
     run(refresh.live_gross_profit(spark, live, products, root, ck, max_files_per_trigger=1))
     forget_last_commit(ck)
     run(refresh.live_gross_profit(spark, live, products, root, ck, max_files_per_trigger=1))
-    report = spark.read.parquet(os.path.join(root, "report"))
-    assert_same_rows(report, data_dir("sf0.001"), SQL["gross_profit"])
+    assert_same_rows(refresh.read_report(spark, root), data_dir("sf0.001"), SQL["gross_profit"])
 
 
 def test_live_hourly_cancel_rate_restart_and_replay(spark, scratch):
@@ -113,5 +112,4 @@ def test_live_hourly_cancel_rate_restart_and_replay(spark, scratch):
     run(hourly.live_hourly_cancel_rate(spark, live, root, ck, max_files_per_trigger=1))
     forget_last_commit(ck)
     run(hourly.live_hourly_cancel_rate(spark, live, root, ck, max_files_per_trigger=1))
-    report = spark.read.parquet(os.path.join(root, "report"))
-    assert_same_rows(report, data_dir("sf0.001"), SQL["hourly_cancel_rate"])
+    assert_same_rows(hourly.read_report(spark, root), data_dir("sf0.001"), SQL["hourly_cancel_rate"])
