@@ -1,64 +1,68 @@
 """Streaming hourly cancel rate.
 
-Each order's status (its creation hour, whether it was cancelled, whether it
-was delivered) lives in Spark's state store, keyed by ``order_id``.  When an
-order's events arrive, the stateful step emits the change of that order's
-contribution to its hour: minus the old contribution, plus the new one.  A
-cancel arriving days after the delivery therefore moves the order from
-delivered to cancelled.  Each micro-batch adds its changes to the previous
-version of the hourly table and writes a new version, so a replayed batch
-recomputes the same version from the same state.
+An order's contribution to its creation hour depends on three facts that
+only ever become true: the order row arrived, a cancel arrived, a delivery
+arrived.  Each fact is de-duplicated per order with streaming state, and
+stream-stream inner joins (no watermark, so a cancel days later still
+matches) emit each combination exactly once, when its last fact arrives:
+
+* order row            -> +1 order in its hour
+* order row and cancel -> +1 cancelled
+* order row and delivery -> +1 delivered
+* order row, delivery and cancel -> -1 delivered (a late cancel turns a
+  delivered order into a cancelled one)
+
+All state lives in Spark's state store on the JVM, partitioned by
+``order_id``.  Each micro-batch adds its per-hour changes to the previous
+version of the hourly table and writes a new version; a replayed batch
+recomputes the same version from the same inputs.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deliverylens.functions.money import pct
-from deliverylens.sources.schemas import CANCEL, DELIVER
+from deliverylens.sources.schemas import CANCEL, DELIVER, SCHEMAS
 from deliverylens.streaming.ingest import read_if_exists
-from deliverylens.streaming.refresh import change_stream, read_latest_version, write_version
+from deliverylens.streaming.refresh import read_latest_version, write_version
 
-STATE_SCHEMA = "hour int, has_order boolean, cancelled boolean, delivered boolean"
-DELTA_SCHEMA = "hour int, d_orders long, d_delivered long, d_canceled long"
 HOURLY_SCHEMA = "hour int, orders long, delivered long, canceled long, version long"
 
 
-def _contribution(hour, has_order, cancelled, delivered) -> tuple | None:
-    if not has_order:
-        return None
-    return (int(hour), 1, int(delivered and not cancelled), int(cancelled))
-
-
-def order_status_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold an order's new events into its status and emit the change to its hour's counts."""
-    if state.exists:
-        hour, has_order, cancelled, delivered = state.get
-    else:
-        hour, has_order, cancelled, delivered = None, False, False, False
-    old = _contribution(hour, has_order, cancelled, delivered)
-    for pdf in batches:
-        orders = pdf[pdf["kind"] == "delivery_orders"]
-        if len(orders):
-            has_order = True
-            hour = int(orders["creation_time"].min().hour)
-        cancelled = cancelled or bool(((pdf["kind"] == "user_actions") & (pdf["action"] == CANCEL)).any())
-        delivered = delivered or bool(((pdf["kind"] == "courier_actions") & (pdf["action"] == DELIVER)).any())
-    state.update((hour, has_order, cancelled, delivered))
-    new = _contribution(hour, has_order, cancelled, delivered)
-    rows = []
-    if old is not None:
-        rows.append((old[0], -old[1], -old[2], -old[3]))
-    if new is not None:
-        rows.append(new)
-    yield pd.DataFrame(rows, columns=["hour", "d_orders", "d_delivered", "d_canceled"])
+def _stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def _delta(df: DataFrame, orders: int, delivered: int, canceled: int) -> DataFrame:
+    return df.select(F.col("hour").cast("int").alias("hour"), F.lit(orders).cast("long").alias("d_orders"),
+                     F.lit(delivered).cast("long").alias("d_delivered"),
+                     F.lit(canceled).cast("long").alias("d_canceled"))
+
+
+def hourly_changes(spark: SparkSession, sources: dict[str, str],
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of per-hour count changes (``hour, d_orders, d_delivered, d_canceled``)."""
+    orders = (_stream(spark, sources["delivery_orders"], "delivery_orders", max_files_per_trigger)
+              .select("order_id", F.hour("creation_time").alias("hour")).dropDuplicates(["order_id"]))
+    cancels = (_stream(spark, sources["user_actions"], "user_actions", max_files_per_trigger)
+               .filter(F.col("action") == CANCEL).select(F.col("order_id").alias("cancel_id"))
+               .dropDuplicates(["cancel_id"]))
+    deliveries = (_stream(spark, sources["courier_actions"], "courier_actions", max_files_per_trigger)
+                  .filter(F.col("action") == DELIVER).select(F.col("order_id").alias("deliver_id"))
+                  .dropDuplicates(["deliver_id"]))
+    cancelled = orders.join(cancels, F.col("order_id") == F.col("cancel_id"))
+    delivered = orders.join(deliveries, F.col("order_id") == F.col("deliver_id"))
+    delivered_then_cancelled = delivered.join(cancels, F.col("order_id") == F.col("cancel_id"))
+    return (_delta(orders, 1, 0, 0).unionByName(_delta(cancelled, 0, 0, 1))
+            .unionByName(_delta(delivered, 0, 1, 0)).unionByName(_delta(delivered_then_cancelled, 0, -1, 0)))
 
 
 def latest_hourly(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
@@ -88,26 +92,17 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
 def live_hourly_cancel_rate(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Streaming job keeping ``<root>/hourly`` (versioned counts) and ``<root>/report`` current."""
-    changes = change_stream(spark, sources, max_files_per_trigger)
-    relevant = changes.filter((F.col("kind") == "delivery_orders")
-                              | ((F.col("kind") == "user_actions") & (F.col("action") == CANCEL))
-                              | ((F.col("kind") == "courier_actions") & (F.col("action") == DELIVER)))
-    deltas = (relevant.select("order_id", "kind", "action", "creation_time").groupBy("order_id")
-              .applyInPandasWithState(order_status_changes, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         prev = latest_hourly(spark, root, before=batch_id).select(
             "hour", F.col("orders").alias("d_orders"), F.col("delivered").alias("d_delivered"),
             F.col("canceled").alias("d_canceled"))
         summed = (prev.unionByName(batch.select(prev.columns)).groupBy("hour")
                   .agg(F.sum("d_orders").alias("orders"), F.sum("d_delivered").alias("delivered"),
-                       F.sum("d_canceled").alias("canceled"))
-                  .withColumn("version", F.lit(batch_id).cast("long")))
-        (summed.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(os.path.join(root, "hourly")))
+                       F.sum("d_canceled").alias("canceled")))
+        write_version(summed, os.path.join(root, "hourly"), batch_id)
         write_version(hourly_report(latest_hourly(spark, root)), os.path.join(root, "report"), batch_id)
 
-    writer = deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (hourly_changes(spark, sources, max_files_per_trigger).writeStream.foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
