@@ -19,7 +19,6 @@ from deliverylens.functions.vat import REDUCED_VAT_NAMES
 from deliverylens.operators import audience as aud
 from deliverylens.operators import couriers as cour
 from deliverylens.operators import finance as fin
-from deliverylens.operators.orders import live_create_rows
 from deliverylens.sources.tables import DeliveryTables
 
 GROSS_PROFIT_COLUMNS = [
@@ -177,15 +176,21 @@ def order_frequency_share(t: DeliveryTables) -> DataFrame:
 
 
 def first_and_new_user_orders(t: DeliveryTables) -> DataFrame:
-    """Daily live orders, first orders and new users' orders, with their shares."""
+    """Daily live orders, first orders and new users' orders, with their shares.
+
+    Live create rows are counted per day and user before the join to each
+    user's first day, so a heavy account adds one row per day to the join.
+    """
     ua = t.user_actions
-    creates = live_create_rows(ua).join(aud.first_day(ua, "user_id"), "user_id")
-    daily = creates.groupBy("date").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count(F.when(F.col("date") == F.col("first_date"), F.lit(1))).alias("new_users_orders"))
+    per_user = aud.user_daily_orders(ua).join(aud.first_day(ua, "user_id"), "user_id")
+    daily = per_user.groupBy("date").agg(
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum(F.when(F.col("date") == F.col("first_date"), F.col("orders"))),
+                   F.lit(0)).alias("new_users_orders"))
     firsts = aud.new_per_day(aud.first_order_date(ua), "first_order_date", "first_orders")
     j = daily.join(firsts, "date", "left").withColumn("first_orders", F.coalesce("first_orders", F.lit(0)))
-    return (j.select("date", "orders", "first_orders", "new_users_orders",
+    return (j.select("date", F.col("orders").cast("long").alias("orders"), "first_orders",
+                     F.col("new_users_orders").cast("long").alias("new_users_orders"),
                      pct("first_orders", "orders").alias("first_orders_share"),
                      pct("new_users_orders", "orders").alias("new_users_orders_share"))
             .orderBy("date"))
