@@ -1,4 +1,4 @@
-"""Comparing a query's rows with its reference SQL run by DuckDB."""
+"""Comparing a query's rows with its expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,21 +1,21 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from deliverylens.plans import entrypoints as ep
-from deliverylens.plans.oracle import load_oracle_sql
+from deliverylens.plans.expected_sql import load_expected_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-SQL = load_oracle_sql()
+SQL = load_expected_sql()
 SLOW = {"live_gross_profit", "live_hourly_cancel_rate", "incremental_gross_profit", "stream_ingest_user_actions",
         "stream_ingest_courier_actions", "stream_upsert_delivery_orders"}
 
 
 @pytest.mark.parametrize("name", sorted(set(SQL) - SLOW))
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
     assert_same_rows(getattr(ep, name)(spark, folder), folder, SQL[name])
 
@@ -23,7 +23,7 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
 @pytest.mark.parametrize("name", ["gross_profit", "new_user_revenue_share", "running_unit_economics",
                                   "audience_growth", "paying_and_active_share", "order_frequency_share",
                                   "first_and_new_user_orders", "courier_load", "hourly_cancel_rate"])
-def test_reports_match_reference_sql_at_small_scale(spark, name):
+def test_reports_match_expected_sql_at_small_scale(spark, name):
     folder = data_dir("sf0.001")
     assert_same_rows(getattr(ep, name)(spark, folder), folder, SQL[name])
 

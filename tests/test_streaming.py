@@ -7,13 +7,13 @@ import os
 
 import pyarrow.parquet as pq
 
-from deliverylens.plans.oracle import load_oracle_sql
+from deliverylens.plans.expected_sql import load_expected_sql
 from deliverylens.sources.tables import read_table
 from deliverylens.streaming import hourly, ingest, refresh
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-SQL = load_oracle_sql()
+SQL = load_expected_sql()
 NAMES = ("user_actions", "courier_actions", "delivery_orders")
 
 
