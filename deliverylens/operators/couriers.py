@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.tariff import DEFAULT_TARIFF, MonthTariff, DatedTariff, term
 from deliverylens.operators.finance import courier_daily_deliveries
-from deliverylens.operators.orders import cancelled_orders, distinct_orders
+from deliverylens.operators.orders import cancelled_orders, distinct_orders, live_orders
 from deliverylens.sources.schemas import ACCEPT, DELIVER
 
 
@@ -80,3 +80,27 @@ def delivery_time_quantiles(ua: DataFrame, ca: DataFrame, orders: DataFrame,
             .agg(F.count(F.lit(1)).alias("delivered_orders"), q.alias("q"))
             .select("date", "delivered_orders", F.col("q")[0].alias("p50_minutes"),
                     F.col("q")[1].alias("p90_minutes")))
+
+
+def courier_daily_load(ua: DataFrame, ca: DataFrame) -> DataFrame:
+    """Per courier and day: live orders accepted, live orders delivered, and mean accept-to-delivery minutes.
+
+    ``date`` is the courier event's day.  The minutes run from the courier's
+    earliest accept of an order to their earliest delivery of it, counted on
+    the day of that delivery; NULL when the courier delivered nothing that day
+    with a known accept.  Aggregates are keyed by courier and order first, so a
+    pool account with a large share of all rows is spread over many tasks.
+    """
+    live = ca.join(live_orders(ua).select("order_id"), "order_id", "left_semi") \
+        .filter(F.col("action").isin(ACCEPT, DELIVER))
+    counts = (live.groupBy(F.to_date("time").alias("date"), "courier_id")
+              .agg(F.count_distinct(F.when(F.col("action") == ACCEPT, F.col("order_id"))).alias("accepted"),
+                   F.count_distinct(F.when(F.col("action") == DELIVER, F.col("order_id"))).alias("delivered")))
+    spans = (live.groupBy("courier_id", "order_id")
+             .agg(F.min(F.when(F.col("action") == ACCEPT, F.col("time"))).alias("accept_time"),
+                  F.min(F.when(F.col("action") == DELIVER, F.col("time"))).alias("deliver_time"))
+             .filter(F.col("accept_time").isNotNull() & F.col("deliver_time").isNotNull()))
+    micros = F.timestamp_diff("MICROSECOND", F.col("accept_time"), F.col("deliver_time"))
+    minutes = (spans.groupBy(F.to_date("deliver_time").alias("date"), "courier_id")
+               .agg(F.avg(micros.cast("double") / F.lit(60_000_000.0)).alias("avg_accept_to_deliver_minutes")))
+    return counts.join(minutes, ["date", "courier_id"], "left")

@@ -277,6 +277,11 @@ def revenue_by_product(spark, folder):
     return fin.revenue_by_product(t.user_actions, t.orders, t.products)
 
 
+def courier_daily_load(spark, folder):
+    t = _t(spark, folder)
+    return cour.courier_daily_load(t.user_actions, t.courier_actions)
+
+
 def courier_bonus_payouts(spark, folder):
     t = _t(spark, folder)
     return cour.courier_bonus_payouts(t.user_actions, t.courier_actions)
