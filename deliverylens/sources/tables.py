@@ -44,6 +44,13 @@ def load_tables(spark: SparkSession, folder: str) -> DeliveryTables:
     )
 
 
+def load_catalog_tables(spark: SparkSession, database: str | None = None) -> DeliveryTables:
+    """Read the four tables by name from the session catalog, cast to the declared schemas."""
+    def table(name: str) -> DataFrame:
+        return spark.table(f"{database}.{name}" if database else name)
+    return from_frames(table("user_actions"), table("courier_actions"), table("delivery_orders"), table("products"))
+
+
 def from_frames(user_actions: DataFrame, courier_actions: DataFrame,
                 orders: DataFrame, products: DataFrame) -> DeliveryTables:
     """Bundle DataFrames already in memory, casting them to the declared schemas."""

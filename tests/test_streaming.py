@@ -113,3 +113,33 @@ def test_live_hourly_cancel_rate_restart_and_replay(spark, scratch):
     forget_last_commit(ck)
     run(hourly.live_hourly_cancel_rate(spark, live, root, ck, max_files_per_trigger=1))
     assert_same_rows(hourly.read_report(spark, root), data_dir("sf0.001"), SQL["hourly_cancel_rate"])
+
+
+def test_incremental_refresh_handles_late_cancel_and_repeated_batch(spark, scratch):
+    from deliverylens.plans import reports as rep
+    from tests.fixture import rows, tables, ts
+    ua, ca, o = rows()
+    late_cancel = (1, 7, "cancel_order", ts("09-05", "09:00"))
+    full = tables(spark, ua=ua + [late_cancel], ca=ca, o=o)
+    early = [r for r in o if r[0] <= 4]
+    first = tables(spark, ua=[r for r in ua if r[1] <= 4], ca=[r for r in ca if r[1] <= 4], o=early)
+    rest = tables(spark, ua=[r for r in ua if r[1] > 4], ca=[r for r in ca if r[1] > 4],
+                  o=[r for r in o if r[0] > 4])
+    cancel_only = tables(spark, ua=[late_cancel], ca=[], o=[])
+    p = full.products
+    refresh.apply_batch(spark, scratch, p, 0, first.user_actions, first.courier_actions, first.orders)
+    refresh.apply_batch(spark, scratch, p, 1, rest.user_actions, rest.courier_actions, rest.orders)
+    refresh.apply_batch(spark, scratch, p, 1, rest.user_actions, rest.courier_actions, rest.orders)
+    got = refresh.apply_batch(spark, scratch, p, 2, cancel_only.user_actions, cancel_only.courier_actions,
+                              cancel_only.orders)
+    assert got.collect() == rep.gross_profit(full).collect()
+
+
+def test_catalog_tables_read_like_folders(spark):
+    from deliverylens.plans import reports as rep
+    from deliverylens.sources.tables import load_catalog_tables, load_tables
+    folder_tables = load_tables(spark, data_dir("sf0.001"))
+    for name, df in (("user_actions", folder_tables.user_actions), ("courier_actions", folder_tables.courier_actions),
+                     ("delivery_orders", folder_tables.orders), ("products", folder_tables.products)):
+        df.createOrReplaceTempView(name)
+    assert rep.courier_load(load_catalog_tables(spark)).collect() == rep.courier_load(folder_tables).collect()
