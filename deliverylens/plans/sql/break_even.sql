@@ -1,3 +1,4 @@
+-- The IN list holds the 41 staple product names taxed at the reduced 10% VAT rate; all others pay 20%.
 WITH gp AS (WITH live AS (SELECT order_id, count(*) AS k FROM user_actions GROUP BY order_id HAVING count(*) FILTER (WHERE action = 'cancel_order') = 0),
 ppv AS (SELECT product_id, name, price, c, r,
         CASE WHEN c IS NULL THEN NULL ELSE sign(c) * ((2 * abs(c) * r + (100 + r)) // (2 * (100 + r))) END AS vat_c

@@ -1,3 +1,4 @@
+-- The IN list holds the 41 staple product names taxed at the reduced 10% VAT rate; all others pay 20%.
 WITH live AS (SELECT order_id, count(*) AS k FROM user_actions GROUP BY order_id HAVING count(*) FILTER (WHERE action = 'cancel_order') = 0),
 cancelled AS (SELECT DISTINCT order_id FROM user_actions WHERE action = 'cancel_order'),
 ppv AS (SELECT product_id, name, price, c, r,
