@@ -107,9 +107,41 @@ def upsert_orders(spark: SparkSession, source: str, target: str, checkpoint: str
     return writer.start()
 
 
-def read_order_table(spark: SparkSession, target: str) -> DataFrame:
-    """The merged order table: per ``order_id``, the row of the latest batch."""
-    log = spark.read.parquet(os.path.join(target, "delivery_orders_log"))
-    return (log.groupBy("order_id")
+def _latest_per_order(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("order_id")
             .agg(F.max_by(F.struct("creation_time", "product_ids"), "batch").alias("row"))
             .select("order_id", "row.creation_time", "row.product_ids"))
+
+
+def read_order_table(spark: SparkSession, target: str) -> DataFrame:
+    """The merged order table: per ``order_id``, the row of the latest batch.
+
+    Reads the newest compacted base (if any) and only the batch folders after
+    it; the ``batch`` partition column prunes the older ones.
+    """
+    log = spark.read.parquet(os.path.join(target, "delivery_orders_log"))
+    base = read_if_exists(spark, os.path.join(target, "delivery_orders_base"))
+    if base is None:
+        return _latest_per_order(log)
+    newest = base.agg(F.max("upto").alias("upto")).first()["upto"]
+    base_rows = (base.filter(F.col("upto") == newest)
+                 .select("order_id", "creation_time", "product_ids", F.lit(newest).cast("long").alias("batch")))
+    recent = log.filter(F.col("batch") > newest).select("order_id", "creation_time", "product_ids", "batch")
+    return _latest_per_order(base_rows.unionByName(recent))
+
+
+def compact_orders(spark: SparkSession, target: str) -> int:
+    """Write the merged order table as a new base ``upto=<last batch>``; returns that batch id.
+
+    Later reads combine this base with newer batches only.  The base is
+    appended as its own partition and written once: a repeated call for the
+    same last batch finds it present and writes nothing.
+    """
+    log = spark.read.parquet(os.path.join(target, "delivery_orders_log"))
+    upto = log.agg(F.max("batch").alias("b")).first()["b"]
+    base = read_if_exists(spark, os.path.join(target, "delivery_orders_base"))
+    if base is not None and base.filter(F.col("upto") == upto).limit(1).count() > 0:
+        return upto
+    merged = read_order_table(spark, target).withColumn("upto", F.lit(upto).cast("long"))
+    merged.write.mode("append").partitionBy("upto").parquet(os.path.join(target, "delivery_orders_base"))
+    return upto

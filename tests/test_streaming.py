@@ -143,3 +143,16 @@ def test_catalog_tables_read_like_folders(spark):
                      ("delivery_orders", folder_tables.orders), ("products", folder_tables.products)):
         df.createOrReplaceTempView(name)
     assert rep.courier_load(load_catalog_tables(spark)).collect() == rep.courier_load(folder_tables).collect()
+
+
+def test_compacted_order_table_equals_merged_log(spark, scratch):
+    chunks, live = staged(scratch, names=("delivery_orders",))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    release(chunks, live, range(0, 2))
+    run(ingest.upsert_orders(spark, live["delivery_orders"], out, ck, max_files_per_trigger=1))
+    assert ingest.compact_orders(spark, out) == ingest.compact_orders(spark, out)
+    release(chunks, live, range(2, 4))
+    run(ingest.upsert_orders(spark, live["delivery_orders"], out, ck, max_files_per_trigger=1))
+    assert_same_rows(ingest.read_order_table(spark, out), data_dir("sf0.001"), SQL["clean_delivery_orders"])
+    ingest.compact_orders(spark, out)
+    assert_same_rows(ingest.read_order_table(spark, out), data_dir("sf0.001"), SQL["clean_delivery_orders"])
