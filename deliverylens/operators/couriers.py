@@ -93,9 +93,11 @@ def courier_daily_load(ua: DataFrame, ca: DataFrame) -> DataFrame:
     """
     live = ca.join(live_orders(ua).select("order_id"), "order_id", "left_semi") \
         .filter(F.col("action").isin(ACCEPT, DELIVER))
-    counts = (live.groupBy(F.to_date("time").alias("date"), "courier_id")
-              .agg(F.count_distinct(F.when(F.col("action") == ACCEPT, F.col("order_id"))).alias("accepted"),
-                   F.count_distinct(F.when(F.col("action") == DELIVER, F.col("order_id"))).alias("delivered")))
+    # Distinct (day, courier, order, action) first: two filtered distinct counts would duplicate every row.
+    counts = (live.select(F.to_date("time").alias("date"), "courier_id", "order_id", "action").distinct()
+              .groupBy("date", "courier_id")
+              .agg(F.count(F.when(F.col("action") == ACCEPT, F.lit(1))).alias("accepted"),
+                   F.count(F.when(F.col("action") == DELIVER, F.lit(1))).alias("delivered")))
     spans = (live.groupBy("courier_id", "order_id")
              .agg(F.min(F.when(F.col("action") == ACCEPT, F.col("time"))).alias("accept_time"),
                   F.min(F.when(F.col("action") == DELIVER, F.col("time"))).alias("deliver_time"))
