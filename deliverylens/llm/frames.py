@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +77,24 @@ def spread_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
     copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+TABLE = "slice long, counts binary"
+
+
+def table_batch(counts: np.ndarray, parts: int = 64) -> pa.RecordBatch:
+    """A task's table of counts (64-bit, length divisible by ``parts``) as rows of :data:`TABLE`."""
+    rows = counts.astype(np.int64, copy=False).reshape(parts, -1)
+    return pa.RecordBatch.from_arrays([pa.array(range(parts)), pa.array([r.tobytes() for r in rows])], ["slice", "counts"])
+
+
+def add_up(tables: DataFrame, size: int) -> np.ndarray:
+    """The sum of all tasks' tables, each of ``size`` counts: added slice by slice on the cluster."""
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        total = 0
+        for raw in rows.column("counts"):
+            total = total + np.frombuffer(raw.as_py(), np.int64)
+        return pa.table({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
+
+    rows = sorted(tables.groupBy("slice").applyInArrow(add, TABLE).collect())
+    return np.frombuffer(b"".join(r["counts"] for r in rows), np.int64) if rows else np.zeros(size, np.int64)

@@ -18,15 +18,13 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import slices, stored, with_computed
+from .frames import TABLE, add_up, slices, stored, table_batch, with_computed
 
 BITS = 19  # of a bucket number
 BUCKETS = 1 << BITS
-SLICES = 64  # parts in which the tasks' tables are added up
 MOST_TARGETS = 20_000  # labelled documents that the target model is fitted on
 LEAST_RATIO, DEVIATIONS = 0.3, 4.0  # what a log ratio must exceed, and by how many standard deviations
 SHARPNESS = 8.0  # power applied to the weights before drawing
@@ -52,21 +50,10 @@ def count_features(docs: DataFrame, targets: set) -> tuple[np.ndarray, np.ndarra
                         counts[0, table, found] += 1
                         if doc in targets:
                             counts[1, table, found] += 1
-        parts = counts.reshape(4, SLICES, -1).swapaxes(0, 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array([p.tobytes() for p in parts])], ["slice", "counts"])
-
-    def add(key: tuple, tables: pa.Table) -> pa.Table:
-        total = np.zeros(4 * BUCKETS // SLICES, np.int64)
-        for raw in tables.column("counts"):
-            total += np.frombuffer(raw.as_py(), np.int64)
-        return pa.table({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
-
-    tables = docs.select("doc_id", "text").mapInArrow(count, "slice long, counts binary")
-    rows = tables.groupBy("slice").applyInArrow(add, "slice long, counts binary").collect()  # of fixed total size
-    out = np.zeros((SLICES, 4, BUCKETS // SLICES), np.int64)
-    for row in rows:
-        out[row["slice"]] = np.frombuffer(row["counts"], np.int64).reshape(4, -1)
-    raw, good = out.swapaxes(0, 1).reshape(2, 2, BUCKETS)
+        yield table_batch(counts.ravel())
+
+    tables = docs.select("doc_id", "text").mapInArrow(count, TABLE)
+    raw, good = add_up(tables, 4 * BUCKETS).reshape(2, 2, BUCKETS)
     return raw, good
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.session import shared_dir
 
-from . import decontaminate, html_text, importance, line_dedup, packing, quality_rules, simhash, token_files
+from . import decontaminate, html_text, importance, line_dedup, packing, quality_rules, scoring, simhash, token_files
 from .frames import read_texts, with_computed
 
 
@@ -71,3 +71,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight and whether it was drawn among the good ones."""
     return importance.resample(read_texts(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under the attention model and under word frequencies."""
+    return scoring.score(read_texts(spark, folder), tokenizer_file("word_bpe_49k.json"))

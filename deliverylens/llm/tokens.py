@@ -15,7 +15,7 @@ from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-MOST_WORDS = 300_000  # remembered at once; about 80 MB
+MOST_WORDS = 600_000  # remembered at once; about 160 MB
 
 #: The letters, numbers and white space of Latin-1.
 LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\\t-\\r \x85\xa0"

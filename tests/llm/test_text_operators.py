@@ -324,3 +324,55 @@ def test_kth_largest(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 15, 300, len(values)):
         assert importance.kth_largest(df, "v", k) == sorted(values, reverse=True)[k - 1]
+
+
+# Scores
+def test_scores(spark, empty):
+    import math
+    import random
+
+    from deliverylens.llm import scoring
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):  # two kinds of text, so that the words before tell something
+        words = WORDS[:9] if i % 2 else WORDS[9:]
+        rows.append((i, " ".join(rng.choice(words) for _ in range(rng.randrange(1, 90)))))
+    rows += [(400, None), (401, ""), (402, "River\tRIVER unseen"), (403, "x" * 3000), (404, "ÉTÉ été")]
+    found = {r["doc_id"]: r for r in scoring.score(spark.createDataFrame(rows, DOCS), tokenizer("word_bpe_49k.json")).collect()}
+    held = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 10 == 0}
+    tokens_of = lambda text: (text or "").encode().lower().split() + [None]
+    counts = Counter(w for i, text in rows if i not in held for w in tokens_of(text))
+    total = sum(counts.values())
+    for i, text in rows:
+        own, r = tokens_of(text), found[i]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
+        assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (i in held, len(own), total)
+        assert r["n_known"] == sum(counts[w] > 0 for w in own) and math.isclose(r["base_score"], base)
+    assert sum(found[i]["score"] for i in held) > 0.95 * sum(found[i]["base_score"] for i in held)
+    assert scoring.score(empty, tokenizer("word_bpe_49k.json")).count() == 0
+
+
+def test_every_class_is_scored_once():
+    from deliverylens.llm.attention import Attention
+    model = Attention(5, np.full(5, 0.2))
+    rng = np.random.default_rng(1)
+    texts_ = [rng.integers(0, 5, n) for n in (0, 1, 7, 8, 9, 32, 33, 57, 200)]
+    model.weights["out"] *= 0
+    assert np.allclose(model.log_probabilities(texts_, 2), [len(t) * np.log(0.2) for t in texts_])
+
+
+def test_attention_gradient():
+    from deliverylens.llm.attention import WINDOW, Attention
+    model = Attention(6, np.full(6, 1 / 6))
+    rng = np.random.default_rng(3)
+    model.weights = {k: rng.normal(size=v.shape) * 0.3 for k, v in model.weights.items()}
+    seen, following = rng.integers(0, 7, (3, WINDOW)), rng.integers(0, 6, (3, WINDOW))
+    _, gradient = model.step(seen, following)
+    for name, weight in model.weights.items():
+        at = tuple(rng.integers(0, n) for n in weight.shape)
+        kept, losses = weight[at], []
+        for move in (1e-4, -1e-4):
+            weight[at] = kept + move
+            losses.append(model.step(seen, following)[0])
+        weight[at] = kept
+        assert abs((losses[0] - losses[1]) / 2e-4 - gradient[name][at]) < 1e-4
