@@ -36,6 +36,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sample_rows(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``df`` (all, if fewer), chosen by the hash of ``key`` and never more than twice as many."""
+    share = min(1.0, size / max(df.count(), 1))
+    return df.where(F.xxhash64(key).cast("double") <= (share - 0.5) * 2.0 ** 64).limit(2 * size)
+
+
 def slices(batch: pa.RecordBatch, rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)

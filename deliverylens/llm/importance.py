@@ -21,11 +21,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import TABLE, add_up, slices, stored, table_batch, with_computed
+from .frames import TABLE, add_up, sample_rows, slices, stored, table_batch, with_computed
 
 BITS = 19  # of a bucket number
 BUCKETS = 1 << BITS
-MOST_TARGETS = 20_000  # labelled documents that the target model is fitted on
+MOST_TARGETS = 20_000  # about so many labelled documents fit the target model
 LEAST_RATIO, DEVIATIONS = 0.3, 4.0  # what a log ratio must exceed, and by how many standard deviations
 SHARPNESS = 8.0  # power applied to the weights before drawing
 
@@ -102,9 +102,8 @@ def resample(docs: DataFrame, labels: DataFrame, size: int | None = None, seed:
     Null and wordless texts weigh one; ties at the threshold are all kept;
     without good labels every weight is one.
     """
-    good = (labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS))
-    targets = {row["doc_id"] for row in good.collect()}
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+    targets = {row["doc_id"] for row in sample_rows(good, "doc_id", MOST_TARGETS).collect()}
     ratios = log_ratios(*count_features(docs, targets))
 
     weighed = with_computed(docs, ["text"], lambda texts: [[log_weight(t, ratios) for t in texts]],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.session import shared_dir
 
-from . import decontaminate, html_text, importance, line_dedup, packing, quality_rules, scoring, simhash, token_files
+from . import decontaminate, html_text, importance, line_dedup, packing, quality_rules, repeats, scoring, simhash, token_files
 from .frames import read_texts, with_computed
 
 
@@ -76,3 +76,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under the attention model and under word frequencies."""
     return scoring.score(read_texts(spark, folder), tokenizer_file("word_bpe_49k.json"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier documents already have, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_texts(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

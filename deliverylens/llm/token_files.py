@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import slices
+from .frames import sample_rows, slices
 from .tokens import encoder
 
 BLOCK_BYTES = 4 << 20
@@ -34,12 +34,11 @@ def _serialize(ids: bytes, width: int) -> bytes:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, size: int = 64 << 10) -> bytes:
-    """A dictionary from at most 2,000 documents of at most 4,000 characters, chosen by hash.
+    """A dictionary from about 2,000 documents of at most 4,000 characters, chosen by hash.
 
     Empty if there is too little text to train on; documents are then compressed without one.
     """
-    sample = (docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text")
-              .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).collect())
+    sample = sample_rows(docs.where(F.length("text").between(1, SAMPLE_CHARS)), "doc_id", SAMPLE_DOCS).collect()
     encode = encoder(tokenizer)
     width = 2 if encode.size <= 1 << 16 else 4
     parts = [_serialize(encode.encode(row["text"]), width) for row in sample]

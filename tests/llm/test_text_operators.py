@@ -376,3 +376,45 @@ def test_attention_gradient():
             losses.append(model.step(seen, following)[0])
         weight[at] = kept
         assert abs((losses[0] - losses[1]) / 2e-4 - gradient[name][at]) < 1e-4
+
+
+# Repeats
+def test_suffix_arrays():
+    import random
+
+    from deliverylens.llm.suffixes import common_prefixes, suffix_array
+    rng = random.Random(6)
+    for _ in range(500):
+        text = [rng.randrange(rng.choice([1, 2, 3, 9])) for _ in range(rng.randrange(40))]
+        order = suffix_array(text)
+        assert order == sorted(range(len(text)), key=lambda i: text[i:])
+        for (a, b), n in zip(zip(order, order[1:]), common_prefixes(text, order)[1:]):
+            assert text[a:a + n] == text[b:b + n] and text[a:a + n + 1] != text[b:b + n + 1]
+
+
+@pytest.mark.parametrize("crowded", [2, 5000])
+def test_repeats(spark, crowded, monkeypatch):
+    from deliverylens.llm import repeats
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    rows = texts() + [(200, texts()[0][1][5:90]), (201, "y" + texts()[0][1][5:54]), (202, "y" + texts()[0][1][5:55] + "z"), (203, "ab" * 40)]
+    found = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    first: dict[bytes, int] = {}
+    for doc, text in rows:
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        own = [data[i:i + 50] for i in range(len(data) - 49)]
+        for i, string in enumerate(own):
+            if first.setdefault(string, doc) < doc:
+                gone[i:i + 50] = b"\1" * 50
+        r = found[doc]
+        assert bytes(r["kept"]) == bytes(b for b, g in zip(data, gone) if not g), doc
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"]) == (len(data), sum(gone), len(re.findall(b"\1+", gone)))
+
+
+def test_repeats_of_odd_tables(spark, empty):
+    from deliverylens.llm import repeats
+    assert repeats.remove_repeats(empty).count() == 0
+    text = "a passage of more than fifty bytes that stands in several rows"
+    odd = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, text, 0), (None, text, 0), (3, None, 0)], DOCS + ", kept int")
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in repeats.remove_repeats(odd).collect()) == [
+        (0, 0), (1, 0), (1, 0), (2, len(text)), (3, 0)]
