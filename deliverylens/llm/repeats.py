@@ -57,7 +57,7 @@ def pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _rows(compute, names: list, types: list):
-    """A batch function that calls ``compute(doc_id, key, bytes, extra column or None)`` for rows of columns."""
+    """A batch function that calls ``compute`` for every row and joins the columns it returns."""
     def run(batches):
         for batch in batches:
             for part in slices(batch, 100):
@@ -68,9 +68,9 @@ def _rows(compute, names: list, types: list):
     return run
 
 
-def _anchors(doc: int, key: int, text: str) -> tuple:
+def _anchors(doc: int, text: str) -> tuple:
     hashes = np.unique(pieces(text.encode("utf-8", "surrogatepass"))[0])
-    return hashes, np.full(len(hashes), doc), np.full(len(hashes), key)
+    return hashes, np.full(len(hashes), doc)
 
 
 def _cut(doc: int, key: int, text: str, shared: list) -> tuple:
@@ -125,14 +125,13 @@ def _sort_pieces(batches):
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, key, spans``: the byte ranges of every document that a smaller ``doc_id`` has, as yet overlapping."""
-    names, types = ["hash", "doc_id", "key"], [pa.int64()] * 3
-    anchors = docs.mapInArrow(_rows(_anchors, names, types), "hash long, doc_id long, key long")
+    anchors = docs.select("doc_id", "text").mapInArrow(_rows(_anchors, ["hash", "doc_id"], [pa.int64()] * 2), "hash long, doc_id long")
     several = (anchors.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                .where("low < high").select("hash"))
-    shared = spread_join(anchors, several, ["hash"], "inner").groupBy("doc_id", "key").agg(F.collect_list("hash").alias("shared"))
+    shared = spread_join(anchors, several, ["hash"], "inner").groupBy("doc_id").agg(F.collect_set("hash").alias("shared"))
     names = ["hash", "at", "piece", "doc_id", "key", "start"]
     types = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3]
-    found = stored(docs.join(shared, ["doc_id", "key"]).select("doc_id", "key", "text", "shared")
+    found = stored(docs.join(shared, "doc_id").select("doc_id", "key", "text", "shared")
                    .mapInArrow(_rows(_cut, names, types), "hash long, at long, piece binary, doc_id long, key long, start long"), "pieces")
 
     firsts = stored(found.groupBy("hash", "at", "piece").agg(F.min("doc_id").alias("first")), "first-pieces")
@@ -173,7 +172,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty.  Rows that repeat a ``doc_id`` are one document; rows without one stay whole.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    spans = repeated_spans(rows.where("doc_id is not null").dropDuplicates(["doc_id", "key"]).select("doc_id", "key", "text"))
+    spans = repeated_spans(rows.where("doc_id is not null"))
 
     def cut(texts: list, found: list) -> list:
         out = []

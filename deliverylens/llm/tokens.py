@@ -15,7 +15,7 @@ from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-MOST_WORDS = 600_000  # remembered at once; about 160 MB
+MOST_WORDS = 150_000  # in each of two generations of remembered words; about 80 MB together
 
 #: The letters, numbers and white space of Latin-1.
 LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\\t-\\r \x85\xa0"
@@ -33,20 +33,29 @@ def _byte_characters() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Pre-token -> its ids as little-endian unsigned 32-bit numbers."""
+    """Pre-token -> its ids as little-endian unsigned 32-bit numbers.
+
+    When the dictionary is full, its words become the older generation, which is
+    dropped next time except for words that were used since.
+    """
 
     def __init__(self, model):
-        self.tokenize, self.characters = model.tokenize, _byte_characters()
+        self.tokenize, self.characters, self.older = model.tokenize, _byte_characters(), {}
 
     def __missing__(self, word: str) -> bytes:
-        mapped = word if word.isascii() and word.isalnum() else (
-            word.encode("utf-8").decode("latin-1").translate(self.characters))
-        ids = array("I", [token.id for token in self.tokenize(mapped)]).tobytes()
         if len(self) >= MOST_WORDS:
+            self.older = dict(self)
             self.clear()
+        if (ids := self.older.get(word)) is None:
+            ids = self._encode(word)
         self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        mapped = word if word.isascii() and word.isalnum() else (
+            word.encode("utf-8").decode("latin-1").translate(self.characters))
+        return array("I", [token.id for token in self.tokenize(mapped)]).tobytes()
+
 
 class Encoder:
     """``encode(text)`` gives the ids of a text, without special tokens, as 32-bit numbers in bytes."""
@@ -69,6 +78,13 @@ class Encoder:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.words.__getitem__, self.find(text.lower() if self.lower else text)))
 
+    def first(self, word: str) -> int:
+        """The first id of a text; 0 if it has none."""
+        text = word.lower() if self.lower else word
+        found = self.find(text, 0, 64) if text.isascii() else None
+        ids = self.words[found[0]] if found and len(found[0]) < 64 else self.encode(word)
+        return int.from_bytes(ids[:4], "little")
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
