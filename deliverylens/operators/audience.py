@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.money import pct, percent_change
 from deliverylens.operators.orders import live_create_rows
+from deliverylens.operators.skew import spread_join
 
 
 def first_day(log: DataFrame, id_col: str) -> DataFrame:
@@ -107,9 +108,8 @@ def user_daily_orders(ua: DataFrame) -> DataFrame:
 
 def order_cohort_tags(ua: DataFrame) -> DataFrame:
     """Each live create row with its buyer's first-seen day and first-order day."""
-    creates = live_create_rows(ua)
-    return (creates.join(first_day(ua, "user_id"), "user_id")
-            .join(first_order_date(ua), "user_id")
+    firsts = first_day(ua, "user_id").join(first_order_date(ua), "user_id")
+    return (spread_join(live_create_rows(ua), firsts, ["user_id"], "inner")
             .select("date", "user_id", "order_id", "first_date", "first_order_date"))
 
 
@@ -130,7 +130,7 @@ def coincident_actors(ua: DataFrame, ca: DataFrame) -> DataFrame:
     pairs = coincident_pairs(ua, ca)
     user_first = pairs.groupBy("user_id").agg(F.min("date").alias("user_first"))
     courier_first = pairs.groupBy("courier_id").agg(F.min("date").alias("courier_first"))
-    return (pairs.join(user_first, "user_id").join(courier_first, "courier_id")
+    return (spread_join(spread_join(pairs, user_first, ["user_id"], "inner"), courier_first, ["courier_id"], "inner")
             .select("date", "user_id", "courier_id", "user_first", "courier_first"))
 
 

@@ -9,17 +9,12 @@ reuses its hash partitioning instead of shuffling it again.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deliverylens.functions.vat import REDUCED_VAT_NAMES, unit_vat, vat_rate
 from deliverylens.sources.schemas import CANCEL, CREATE
 
-# Largest product catalogue that is shipped whole to every task.
-MAX_BROADCAST_PRODUCTS = 2_000_000
-
 
 def cancelled_orders(ua: DataFrame) -> DataFrame:
     """``order_id`` of every exact ``cancel_order`` row (repeats kept; only used in anti joins)."""
@@ -62,23 +57,6 @@ def priced_products(products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> Dat
             .withColumn("unit_vat", unit_vat("price", "vat_rate")))
 
 
-@lru_cache(maxsize=32)
-def catalogue_is_small(products: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -> bool:
-    """Whether the catalogue has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return products.limit(max_rows + 1).count() <= max_rows
-
-
-def product_side(products: DataFrame, reduced_names=REDUCED_VAT_NAMES,
-                 max_rows: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
-    """Catalogue for the basket join, broadcast when it is proven small.
-
-    A larger catalogue is joined by shuffle on ``product_id``, where adaptive
-    execution splits the partitions of very popular products.
-    """
-    side = priced_products(products, reduced_names)
-    return F.broadcast(side) if catalogue_is_small(products, max_rows) else side
-
-
 def basket_units(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
     """One row per basket element that names a catalogue product.
 
@@ -88,7 +66,7 @@ def basket_units(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_V
     """
     units = orders.select("order_id", F.to_date("creation_time").alias("date"),
                           F.explode("product_ids").alias("product_id"))
-    return units.join(product_side(products, reduced_names), "product_id")
+    return units.join(priced_products(products, reduced_names), "product_id")
 
 
 def order_totals(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES) -> DataFrame:
@@ -99,7 +77,7 @@ def order_totals(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_V
     """
     units = orders.select("order_id", F.to_date("creation_time").alias("date"),
                           F.explode_outer("product_ids").alias("product_id"))
-    return (units.join(product_side(products, reduced_names), "product_id", "left")
+    return (units.join(priced_products(products, reduced_names), "product_id", "left")
             .groupBy("order_id", "date")
             .agg(F.sum("price").alias("value"), F.sum("unit_vat").alias("tax"),
                  F.count("name").alias("units"), F.count("price").alias("priced_units")))

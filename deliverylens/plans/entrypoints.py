@@ -291,6 +291,14 @@ def retention_by_cohort(spark, folder):
     return aud.retention_by_cohort(read_table(spark, folder, "user_actions"))
 
 
+def cancel_lag(spark, folder):
+    return ins.cancel_lag(_t(spark, folder))
+
+
+def repeat_purchase_interval(spark, folder):
+    return ins.repeat_purchase_interval(_t(spark, folder))
+
+
 def new_user_conversion(spark, folder):
     return aud.new_user_conversion(read_table(spark, folder, "user_actions"))
 

@@ -13,6 +13,7 @@ from deliverylens.operators import audience as aud
 from deliverylens.operators import couriers as cour
 from deliverylens.operators import finance as fin
 from deliverylens.operators.orders import distinct_orders, live_create_rows, order_values
+from deliverylens.operators.skew import exact_quantiles
 from deliverylens.plans import reports as rep
 from deliverylens.sources.schemas import ACCEPT, CANCEL, CREATE, DELIVER
 from deliverylens.sources.tables import DeliveryTables
@@ -195,3 +196,40 @@ __all__ = [
     "profit_by_tariff_period", "orders_per_paying_user", "acquisition_growth",
     "payers_per_active_courier", "main_dashboard", "order_lifecycle",
 ]
+
+
+def _micros(start: str, end: str):
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+
+
+def cancel_lag(t: DeliveryTables) -> DataFrame:
+    """Per creation day, how long after creation orders are cancelled, before and after a courier took them.
+
+    An order counts as taken from its first accept or delivery on, since a few deliveries lack their accept.
+    """
+    cancels = t.user_actions.filter(F.col("action") == CANCEL).groupBy("order_id").agg(F.min("time").alias("cancel_time"))
+    taken = (t.courier_actions.filter(F.col("action").isin(ACCEPT, DELIVER))
+             .groupBy("order_id").agg(F.min("time").alias("taken_time")))
+    lags = (distinct_orders(t.orders).select("order_id", "creation_time").join(cancels, "order_id").join(taken, "order_id", "left")
+            .select(F.to_date("creation_time").alias("date"),
+                    F.when(F.col("taken_time") <= F.col("cancel_time"), "after_accept").otherwise("before_accept").alias("stage"),
+                    (_micros("creation_time", "cancel_time") / 60e6).alias("minutes")))
+    keys = ["date", "stage"]
+    quantiles = exact_quantiles(lags, keys, "minutes", (50, 90, 99), bin_width=1.0)
+    each = [F.max(F.when(F.col("percent") == p, F.col("minutes"))).alias(f"p{p}_minutes") for p in (50, 90, 99)]
+    totals = lags.groupBy(keys).agg(F.count("*").alias("canceled"), F.max("minutes").alias("max_minutes"))
+    return (totals.join(quantiles.groupBy(keys).agg(*each), keys)
+            .select(*keys, "canceled", "p50_minutes", "p90_minutes", "p99_minutes", "max_minutes").orderBy(keys))
+
+
+def repeat_purchase_interval(t: DeliveryTables) -> DataFrame:
+    """Per day, the days since the buyer's previous live order, for every live order but a buyer's first."""
+    placed = live_create_rows(t.user_actions).groupBy("user_id", "order_id").agg(F.min("time").alias("time"))
+    own = Window.partitionBy("user_id").orderBy("time", "order_id")
+    gaps = (placed.withColumn("before", F.lag("time").over(own)).filter(F.col("before").isNotNull())
+            .select(F.to_date("time").alias("date"), (_micros("before", "time") / 86400e6).alias("days")))
+    percents = (25, 50, 75, 90)
+    quantiles = exact_quantiles(gaps, ["date"], "days", percents, bin_width=1 / 1440)
+    each = [F.max(F.when(F.col("percent") == p, F.col("days"))).alias(f"p{p}_days") for p in percents]
+    return (gaps.groupBy("date").agg(F.count("*").alias("intervals")).join(quantiles.groupBy("date").agg(*each), "date")
+            .select("date", "intervals", *[f"p{p}_days" for p in percents]).orderBy("date"))

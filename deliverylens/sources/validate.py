@@ -50,9 +50,14 @@ def validate_courier_actions(ca: DataFrame) -> tuple[DataFrame, DataFrame]:
     return validate_log(ca, "courier_id", COURIER_ACTION_NAMES)
 
 
+def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with an id and a creation time, repeats included, and quarantined rows."""
+    return _split(orders, _not_null(orders, ["order_id", "creation_time"]))
+
+
 def validate_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per order with an id and a creation time; baskets kept exactly as given."""
-    good, bad = _split(orders, _not_null(orders, ["order_id", "creation_time"]))
+    good, bad = split_orders(orders)
     return good.dropDuplicates(["order_id"]), bad
 
 

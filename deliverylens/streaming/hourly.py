@@ -28,10 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deliverylens.functions.money import pct
 from deliverylens.sources.schemas import CANCEL, DELIVER, SCHEMAS
-from deliverylens.streaming.ingest import read_if_exists
 from deliverylens.streaming.refresh import read_latest_version, write_version
 
-HOURLY_SCHEMA = "hour int, orders long, delivered long, canceled long, version long"
+HOURLY_SCHEMA = "hour int, orders long, delivered long, canceled long"
 
 
 def _stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -67,12 +66,7 @@ def hourly_changes(spark: SparkSession, sources: dict[str, str],
 
 def latest_hourly(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """Newest version of the hourly counts (optionally older than version ``before``)."""
-    hourly = read_if_exists(spark, os.path.join(root, "hourly"))
-    if hourly is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    if before is not None:
-        hourly = hourly.filter(F.col("version") < before)
-    return hourly.join(hourly.agg(F.max("version").alias("version")), "version")
+    return read_latest_version(spark, os.path.join(root, "hourly"), HOURLY_SCHEMA, before)
 
 
 def hourly_report(counts: DataFrame) -> DataFrame:
@@ -85,7 +79,8 @@ def hourly_report(counts: DataFrame) -> DataFrame:
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The hourly table written by :func:`live_hourly_cancel_rate` after its latest micro-batch."""
-    return (read_latest_version(spark, os.path.join(root, "report"))
+    schema = hourly_report(latest_hourly(spark, root)).schema
+    return (read_latest_version(spark, os.path.join(root, "report"), schema)
             .select("hour", "delivered", "canceled", "cancel_rate").orderBy("hour"))
 
 

@@ -2,8 +2,8 @@
 
 Event logs: each micro-batch is validated; malformed rows are written to the
 quarantine folder of that batch (rewritten whole on a replay), and valid rows
-not already stored are appended to the clean log, partitioned by event day.
-The "already stored" check reads only the days the batch touches, so late rows
+not already stored are appended to the clean log, partitioned by event hour.
+The "already stored" check reads only the hours the batch touches, so late rows
 of any age are still deduplicated against what was ingested before.
 
 Orders: each micro-batch is written as its own batch folder of a merge-on-read
@@ -29,11 +29,17 @@ _LOG_VALIDATORS = {
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None when nothing was written there yet."""
+    """The parquet table at ``path``, or None when no rows were written there yet.
+
+    Any other failure to read it is raised: taking an unreadable store for an
+    empty one would store its rows again.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
@@ -42,20 +48,23 @@ def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def append_new_log_rows(spark: SparkSession, good: DataFrame, clean_path: str) -> None:
-    """Append distinct rows of ``good`` that ``clean_path`` does not hold yet (partitioned by ``date``)."""
-    rows = good.distinct().withColumn("date", F.to_date("time"))
+    """Append distinct rows of ``good`` that ``clean_path`` does not hold yet (partitioned by ``hour``).
+
+    Copies of a row share its exact time, so only the hours of the new rows are read.
+    """
+    rows = good.distinct().withColumn("hour", F.date_format("time", "'h'yyyy-MM-dd-HH"))
     stored = read_if_exists(spark, clean_path)
     if stored is not None:
-        days = [r["date"] for r in rows.select("date").distinct().collect()]
-        rows = rows.join(stored.filter(F.col("date").isin(days)), rows.columns, "left_anti")
-    rows.write.mode("append").partitionBy("date").parquet(clean_path)
+        hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
+        rows = rows.join(stored.filter(F.col("hour").isin(hours)), rows.columns, "left_anti")
+    rows.write.mode("append").partitionBy("hour").parquet(clean_path)
 
 
 def ingest_log(spark: SparkSession, source: str, target: str, kind: str, checkpoint: str,
                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream a raw event log (``user_actions`` or ``courier_actions``) into its clean log.
 
-    Writes ``<target>/<kind>`` (clean, partitioned by ``date``) and
+    Writes ``<target>/<kind>`` (clean, partitioned by ``hour``) and
     ``<target>/<kind>_quarantine`` (one folder per micro-batch).
     """
     validator = _LOG_VALIDATORS[kind]
@@ -76,13 +85,17 @@ def ingest_log(spark: SparkSession, source: str, target: str, kind: str, checkpo
 
 
 def read_clean_log(spark: SparkSession, target: str, kind: str) -> DataFrame:
-    """The clean log written by :func:`ingest_log`, in the declared schema."""
-    return spark.read.parquet(os.path.join(target, kind)).select([f.name for f in SCHEMAS[kind]])
+    """The clean log written by :func:`ingest_log`, in the declared schema; empty if no row was valid."""
+    log = read_if_exists(spark, os.path.join(target, kind))
+    if log is None:
+        return spark.createDataFrame([], SCHEMAS[kind])
+    return log.select([f.name for f in SCHEMAS[kind]])
 
 
 def upsert_orders(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream order rows into the order table keyed by ``order_id``.
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  compact_every: int = 20) -> StreamingQuery:
+    """Stream order rows into the order table keyed by ``order_id``; merge its log every ``compact_every`` batches.
 
     Each micro-batch keeps its last row per ``order_id`` and lands in
     ``<target>/delivery_orders_log/batch=<id>``; rows without id or time go
@@ -95,12 +108,14 @@ def upsert_orders(spark: SparkSession, source: str, target: str, checkpoint: str
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good, bad = val.validate_orders(batch.withColumn("seq", F.monotonically_increasing_id()))
+        good, bad = val.split_orders(batch.withColumn("seq", F.monotonically_increasing_id()))
         write_batch_folder(bad.drop("seq"), quarantine, batch_id)
         last = (good.groupBy("order_id")
                 .agg(F.max_by(F.struct("creation_time", "product_ids"), "seq").alias("row"))
                 .select("order_id", "row.creation_time", "row.product_ids"))
         write_batch_folder(last, log, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_orders(spark, target)
 
     writer = reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

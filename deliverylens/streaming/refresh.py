@@ -35,7 +35,7 @@ from deliverylens.sources.schemas import SCHEMAS
 from deliverylens.streaming.ingest import read_if_exists
 
 _DAY = {"user_actions": "time", "courier_actions": "time", "delivery_orders": "creation_time"}
-DAILY_SCHEMA = "date date, revenue decimal(38,2), costs decimal(38,2), tax decimal(38,2), version bigint"
+DAILY_SCHEMA = "date date, revenue decimal(38,2), costs decimal(38,2), tax decimal(38,2)"
 
 
 def _store_path(root: str, name: str) -> str:
@@ -62,15 +62,33 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).withColumn("date", F.lit(None).cast("date"))
 
 
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as ``<path>/version=<n>``, replacing only an earlier attempt of that same version.
+
+    A version without rows leaves no folder, so every version is also noted in ``<path>_versions``.
+    """
+    def write(rows: DataFrame, to: str) -> None:
+        (rows.withColumn("version", F.lit(version).cast("long")).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(to))
+
+    write(df, path)
+    write(df.sparkSession.range(1), f"{path}_versions")
+
+
+def read_latest_version(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Rows (``schema``) of the newest version under ``path``, optionally older than ``before``; none if it has none."""
+    versions, table = read_if_exists(spark, f"{path}_versions"), read_if_exists(spark, path)
+    if versions is not None and before is not None:
+        versions = versions.filter(F.col("version") < before)
+    newest = None if versions is None else versions.agg(F.max("version")).first()[0]
+    if table is None or newest is None:
+        return spark.createDataFrame([], schema)
+    return table.filter(F.col("version") == newest).drop("version")
+
+
 def latest_daily(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The newest version of the daily table (optionally older than version ``before``)."""
-    daily = read_if_exists(spark, os.path.join(root, "daily"))
-    if daily is None:
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    if before is not None:
-        daily = daily.filter(F.col("version") < before)
-    newest = daily.agg(F.max("version").alias("version"))
-    return daily.join(newest, "version")
+    return read_latest_version(spark, os.path.join(root, "daily"), DAILY_SCHEMA, before)
 
 
 def apply_batch(spark: SparkSession, root: str, products: DataFrame, batch_id: int,
@@ -105,10 +123,8 @@ def apply_batch(spark: SparkSession, root: str, products: DataFrame, batch_id: i
              .select("date", "revenue", "costs", "tax"))
     kept = latest_daily(spark, root, before=batch_id).filter(~F.col("date").isin(days)) \
         .select("date", "revenue", "costs", "tax")
-    version = (kept.unionByName(fresh).withColumn("version", F.lit(batch_id).cast("long"))
-               .select("date", *[F.col(c).cast(MONEY).alias(c) for c in ("revenue", "costs", "tax")], "version"))
-    (version.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(os.path.join(root, "daily")))
+    daily = kept.unionByName(fresh).select("date", *[F.col(c).cast(MONEY).alias(c) for c in ("revenue", "costs", "tax")])
+    write_version(daily, os.path.join(root, "daily"), batch_id)
     return report(spark, root)
 
 
@@ -118,22 +134,10 @@ def report(spark: SparkSession, root: str) -> DataFrame:
     return profit_columns(daily).select(GROSS_PROFIT_COLUMNS).orderBy("date")
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``<path>/version=<n>``, replacing only an earlier attempt of that same version."""
-    (df.withColumn("version", F.lit(version).cast("long")).coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
-
-
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest ``version=<n>`` folder under ``path``."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version").drop("version")
-
-
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The report table written by :func:`live_gross_profit` after its latest micro-batch."""
-    return read_latest_version(spark, os.path.join(root, "report")).select(GROSS_PROFIT_COLUMNS).orderBy("date")
+    schema = report(spark, root).schema
+    return read_latest_version(spark, os.path.join(root, "report"), schema).select(GROSS_PROFIT_COLUMNS).orderBy("date")
 
 
 CHANGE_SCHEMA = ("kind string, actor_id bigint, order_id bigint, action string, time timestamp_ntz, "
