@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import spread_join, stored
+from deliverylens.operators.skew import spread_join
+
+from .frames import stored
 
 
 def _pairs(links: DataFrame) -> DataFrame:

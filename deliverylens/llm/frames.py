@@ -1,4 +1,4 @@
-"""Shared plumbing of the text operators: batch functions, stored tables, salted joins."""
+"""Shared plumbing of the text operators: batch functions, stored tables, samples and count tables."""
 
 from __future__ import annotations
 
@@ -74,17 +74,6 @@ def with_computed(df: DataFrame, inputs: Sequence[str], compute: Callable[..., l
     return source.mapInArrow(run, schema)
 
 
-def spread_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "left", salts: int = 16) -> DataFrame:
-    """Join ``many`` with ``few``, whose keys are unique, when single keys may hold a large share of ``many``.
-
-    Each row of ``many`` goes to one of ``salts`` copies of its partner in ``few``,
-    so the rows of a hot key spread over as many tasks.
-    """
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
-    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
 TABLE = "slice long, counts binary"
 
 

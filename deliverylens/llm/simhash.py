@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deliverylens.operators.skew import spread_join
+
 from .components import components
-from .frames import spread_join, stored, with_computed
+from .frames import stored, with_computed
 
 BITS = 31  # length of the Hamming code; bit 31 of a half is free
 MAX_BITS = 4
