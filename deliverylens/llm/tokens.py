@@ -15,7 +15,7 @@ from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-MOST_WORDS = 150_000  # in each of two generations of remembered words; about 80 MB together
+MOST_WORDS = 250_000  # in each of two generations of remembered words; about 130 MB together
 
 #: The letters, numbers and white space of Latin-1.
 LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\\t-\\r \x85\xa0"
@@ -52,8 +52,10 @@ class _Words(dict):
         return ids
 
     def _encode(self, word: str) -> bytes:
-        mapped = word if word.isascii() and word.isalnum() else (
-            word.encode("utf-8").decode("latin-1").translate(self.characters))
+        if word.isascii() and word.isprintable():
+            mapped = word.replace(" ", self.characters[32])
+        else:
+            mapped = word.encode("utf-8").decode("latin-1").translate(self.characters)
         return array("I", [token.id for token in self.tokenize(mapped)]).tobytes()
 
 
