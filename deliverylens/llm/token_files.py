@@ -66,6 +66,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, le
         encode, end, part = encoder(tokenizer), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         width = 2 if max(encode.size, end_id + 1) <= 1 << 16 else 4
         shared = zstandard.ZstdCompressionDict(trained) if trained else None
+        if shared:
+            shared.precompute_compress(level=level)  # once, not for every document
         compress = zstandard.ZstdCompressor(level=level, dict_data=shared).compress
         block, start, size, held = 0, 0, 0, []
 
