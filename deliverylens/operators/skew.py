@@ -38,3 +38,20 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, percents: Se
     ranked = (binned.join(wanted.select(*keys, "_bin").distinct(), [*keys, "_bin"], "left_semi")
               .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys, "_bin").orderBy(value)).cast("long")))
     return ranked.join(wanted, [*keys, "_bin", "_rank"]).select(*keys, "percent", value)
+
+
+def smaller_share(df: DataFrame, value: str, parts: int, bin_width: int | None = None) -> DataFrame:
+    """``<value>, part`` per distinct value: the whole part of ``parts * b / n``, where ``b`` of ``n`` rows are smaller.
+
+    Only counts per bin are summed in one task: bins of ``bin_width``, or the
+    distinct values themselves where these are few.
+    """
+    place = F.col(value) if bin_width is None else F.floor(F.col(value) / bin_width)
+    counts = df.groupBy(value).agg(F.count("*").alias("n")).withColumn("_bin", place)
+    before = (Window.unboundedPreceding, -1)
+    bins = (counts.groupBy("_bin").agg(F.sum("n").alias("in_bin"))
+            .select("_bin", F.coalesce(F.sum("in_bin").over(Window.orderBy("_bin").rowsBetween(*before)), F.lit(0)).alias("below"),
+                    F.sum("in_bin").over(Window.partitionBy()).alias("total")))
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("_bin").orderBy(value).rowsBetween(*before)), F.lit(0))
+    return (counts.withColumn("within", within).join(bins, "_bin")
+            .select(value, F.floor(parts * (F.col("below") + F.col("within")) / F.col("total")).alias("part")))

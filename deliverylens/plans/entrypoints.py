@@ -22,8 +22,10 @@ from deliverylens.operators import audience as aud
 from deliverylens.operators import couriers as cour
 from deliverylens.operators import finance as fin
 from deliverylens.operators import orders as ords
+from deliverylens.plans import customers as cust
 from deliverylens.plans import insights as ins
 from deliverylens.plans import jobs
+from deliverylens.plans import planning
 from deliverylens.plans import reports as rep
 from deliverylens.session import shared_dir
 from deliverylens.sources.tables import load_tables, read_table
@@ -322,7 +324,41 @@ def approx_daily_paying_users(spark, folder):
     return aud.approx_daily_paying_users(read_table(spark, folder, "user_actions"))
 
 
+# Customers and products
+def loyalty_scores(spark, folder):
+    return cust.loyalty_scores(_t(spark, folder))
+
+
+def cohort_lifetime_value(spark, folder):
+    return cust.cohort_lifetime_value(_t(spark, folder))
+
+
+def product_companions(spark, folder):
+    return cust.product_companions(_t(spark, folder))
+
+
+def basket_mix(spark, folder):
+    return cust.basket_mix(_t(spark, folder))
+
+
+# Fleet planning
+def courier_shortage_by_hour(spark, folder):
+    return planning.courier_shortage_by_hour(_t(spark, folder))
+
+
+def courier_idle_time(spark, folder):
+    return planning.courier_idle_time(read_table(spark, folder, "courier_actions"))
+
+
+def hourly_order_forecast(spark, folder):
+    return planning.hourly_order_forecast(read_table(spark, folder, "delivery_orders"))
+
+
 # Validation and publishing jobs
+def order_reconciliation(spark, folder):
+    return jobs.fault_table(spark, folder, run_folder(spark, "order_reconciliation"))
+
+
 def clean_user_actions(spark, folder):
     return jobs.clean_table(spark, folder, run_folder(spark, "clean_user_actions"), "user_actions")
 
