@@ -361,6 +361,22 @@ def test_every_class_is_scored_once():
     assert np.allclose(model.log_probabilities(texts_, 2), [len(t) * np.log(0.2) for t in texts_])
 
 
+def test_eight_classes_before_count_everywhere():
+    from deliverylens.llm.attention import Attention
+    model = Attention(5, np.full(5, 0.2))
+    rng = np.random.default_rng(2)
+    model.weights = {k: 0.4 * rng.normal(size=v.shape) for k, v in model.weights.items()}
+    text = rng.integers(0, 5, 100)
+
+    def last(t):
+        return np.subtract(*model.log_probabilities([t, t[:-1]]))
+
+    for n in range(8, 100):
+        other = text[:n + 1].copy()
+        other[n - 8] = (other[n - 8] + 1) % 5
+        assert abs(last(other) - last(text[:n + 1])) > 1e-9
+
+
 def test_attention_gradient():
     from deliverylens.llm.attention import WINDOW, Attention
     model = Attention(6, np.full(6, 1 / 6))
