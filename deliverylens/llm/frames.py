@@ -77,19 +77,19 @@ def with_computed(df: DataFrame, inputs: Sequence[str], compute: Callable[..., l
 TABLE = "slice long, counts binary"
 
 
-def table_batch(counts: np.ndarray, parts: int = 64) -> pa.RecordBatch:
-    """A task's table of counts (64-bit, length divisible by ``parts``) as rows of :data:`TABLE`."""
-    rows = counts.astype(np.int64, copy=False).reshape(parts, -1)
+def table_batch(counts: np.ndarray, parts: int = 64, kind: type = np.int64) -> pa.RecordBatch:
+    """A task's table of numbers (length divisible by ``parts``) as rows of :data:`TABLE`."""
+    rows = counts.astype(kind, copy=False).reshape(parts, -1)
     return pa.RecordBatch.from_arrays([pa.array(range(parts)), pa.array([r.tobytes() for r in rows])], ["slice", "counts"])
 
 
-def add_up(tables: DataFrame, size: int) -> np.ndarray:
-    """The sum of all tasks' tables, each of ``size`` counts: added slice by slice on the cluster."""
+def add_up(tables: DataFrame, size: int, kind: type = np.int64) -> np.ndarray:
+    """The sum of all tasks' tables, each of ``size`` numbers: added slice by slice on the cluster."""
     def add(key: tuple, rows: pa.Table) -> pa.Table:
         total = 0
         for raw in rows.column("counts"):
-            total = total + np.frombuffer(raw.as_py(), np.int64)
+            total = total + np.frombuffer(raw.as_py(), kind)
         return pa.table({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
 
     rows = sorted(tables.groupBy("slice").applyInArrow(add, TABLE).collect())
-    return np.frombuffer(b"".join(r["counts"] for r in rows), np.int64) if rows else np.zeros(size, np.int64)
+    return np.frombuffer(b"".join(r["counts"] for r in rows), kind) if rows else np.zeros(size, kind)

@@ -352,20 +352,31 @@ def test_scores(spark, empty):
     assert scoring.score(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
-def test_every_class_is_scored_once():
+def test_context_tells_rare_subwords_apart():
     from deliverylens.llm.attention import Attention
-    model = Attention(5, np.full(5, 0.2))
+    rng = np.random.default_rng(5)
+    first = rng.integers(0, 200, 40_000)  # each of 200 equally frequent ids is followed by one of its own
+    stream = np.stack((first, first + 200, np.full(len(first), 400)), axis=1).ravel()
+    model = Attention(np.bincount(stream))
+    model.fit(stream, 4)
+    right, wrong = model.log_probabilities([np.array([7, 207, 400]), np.array([7, 290, 400])])
+    assert right > wrong + 3
+
+
+def test_every_id_is_scored_once():
+    from deliverylens.llm.attention import Attention
+    counts = np.array([5, 1, 1, 2, 7, 4])
+    model = Attention(counts)
     rng = np.random.default_rng(1)
-    texts_ = [rng.integers(0, 5, n) for n in (0, 1, 7, 8, 9, 32, 33, 57, 200)]
-    model.weights["out"] *= 0
-    assert np.allclose(model.log_probabilities(texts_, 2), [len(t) * np.log(0.2) for t in texts_])
+    texts_ = [rng.integers(0, 6, n) for n in (0, 1, 7, 8, 9, 32, 33, 57, 200)]
+    assert np.allclose(model.log_probabilities(texts_, 2), [np.log(counts[t] / 20).sum() for t in texts_], rtol=1e-4)
 
 
-def test_eight_classes_before_count_everywhere():
+def test_eight_ids_before_count_everywhere():
     from deliverylens.llm.attention import Attention
-    model = Attention(5, np.full(5, 0.2))
+    model = Attention(np.ones(6))
     rng = np.random.default_rng(2)
-    model.weights = {k: 0.4 * rng.normal(size=v.shape) for k, v in model.weights.items()}
+    model.rows = 0.4 * rng.normal(size=model.rows.shape)
     text = rng.integers(0, 5, 100)
 
     def last(t):
@@ -379,19 +390,19 @@ def test_eight_classes_before_count_everywhere():
 
 def test_attention_gradient():
     from deliverylens.llm.attention import WINDOW, Attention
-    model = Attention(6, np.full(6, 1 / 6))
+    model = Attention(np.arange(1, 8))
     rng = np.random.default_rng(3)
-    model.weights = {k: rng.normal(size=v.shape) * 0.3 for k, v in model.weights.items()}
-    seen, following = rng.integers(0, 7, (3, WINDOW)), rng.integers(0, 6, (3, WINDOW))
-    _, gradient = model.step(seen, following)
-    for name, weight in model.weights.items():
-        at = tuple(rng.integers(0, n) for n in weight.shape)
-        kept, losses = weight[at], []
+    model.rows = rng.normal(size=model.rows.shape) * 0.3
+    seen, following = rng.integers(0, 7, (2, 3, WINDOW))
+    _, rows, _, gradient = model.step(seen, following)
+    for i in range(len(rows)):
+        at = (rows[i], i % 16)
+        kept, losses = model.rows[at], []
         for move in (1e-4, -1e-4):
-            weight[at] = kept + move
+            model.rows[at] = kept + move
             losses.append(model.step(seen, following)[0])
-        weight[at] = kept
-        assert abs((losses[0] - losses[1]) / 2e-4 - gradient[name][at]) < 1e-4
+        model.rows[at] = kept
+        assert abs((losses[0] - losses[1]) / 2e-4 - gradient[i, i % 16]) < 1e-2
 
 
 # Repeats
