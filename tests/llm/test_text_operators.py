@@ -352,6 +352,19 @@ def test_scores(spark, empty):
     assert scoring.score(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_every_training_document_teaches_the_attention(spark):
+    from deliverylens.llm import scoring
+    from deliverylens.llm.tokens import encoder
+    path = tokenizer("word_bpe_49k.json")
+    rows = [(i, "river bridge") for i in range(5000)] + [(5000, "market")]
+    texts_ = spark.createDataFrame(rows, DOCS).repartition(3)
+    counts = np.append(scoring.count_subwords(scoring.count_words(texts_), path), len(rows))
+    model = scoring.train_attention(texts_, path, counts)
+    assert counts.sum() == 15002  # three words of one subword each, and the ends
+    rare = np.frombuffer(encoder(path).encode("market"), np.uint32)[0]
+    assert model.squares[rare] > 0
+
+
 def test_context_tells_rare_subwords_apart():
     from deliverylens.llm.attention import Attention
     rng = np.random.default_rng(5)
