@@ -17,15 +17,23 @@ from pyspark.sql import functions as F
 from .frames import with_computed
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
-            "n_repeat_words long, n_upper_words long, n_exclamations long, n_insults long")
+            "n_repeat_words long, n_upper_words long, n_exclamations long, n_insults long, n_insult_words long")
 
 SYMBOLS = "#*$%&|<>"
 
-#: English insults; several different ones in one text mark it as abusive.
+#: English insults.
 INSULTS = ("clown", "coward", "disgusting", "dumb", "filth", "garbage", "idiot", "imbecile", "loser", "moron",
            "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
 _INSULT = {word: re.compile(rf"\b{word}s?\b") for word in INSULTS}
 
+#: German, French and Spanish insults, with the endings that they take.
+_FOREIGN = {
+    "(?:e|en|er|es|s)?": ("abschaum", "arschloch", "drecksack", "dummkopf", "erbärmlich", "schwachkopf", "trottel", "ungeziefer", "vollidiot", "widerlich"),
+    "(?:e|s|es)?": ("abruti", "connard", "crétin", "débile", "minable", "ordure", "pathétique", "raclure", "salaud"),
+    "(?:a|o|as|os|e|es)?": ("asqueros", "escoria", "estúpid", "gilipollas", "idiota", "imbécil", "patétic", "repugnante"),
+}
+_COUNTED = _INSULT | {word: re.compile(rf"\b{word}{endings}\b") for endings, words in _FOREIGN.items() for word in words}
+
 
 def _c(name: str) -> Column:
     return F.col(name)
@@ -41,13 +49,15 @@ RULES = {
     "exclamations": lambda: 10 * _c("n_exclamations") > 3 * _c("n_words"),
     "word_length": lambda: ~_c("word_chars").between(2.5 * _c("n_words"), 12 * _c("n_words")),
     "insults": lambda: _c("n_insults") >= 3,
+    "abuse": lambda: 100 * _c("n_insult_words") > _c("n_words"),
 }
 
 #: Policy -> its rules.  A changed policy gets a new version, so that earlier decisions can be repeated.
 POLICIES = {
     "base": ("too_short", "repeated_phrases"),
     "web-v1": ("too_short", "repeated_phrases", "symbols", "repeated_lines", "shouting"),
-    "web-v2": tuple(RULES),
+    "web-v2": ("too_short", "repeated_phrases", "symbols", "repeated_lines", "shouting", "exclamations", "word_length", "insults"),
+    "web-v3": tuple(rule for rule in RULES if rule != "insults"),
 }
 
 
@@ -71,6 +81,7 @@ def _measure(texts: list) -> list:
         words = text.encode("utf-8", "surrogatepass").split()  # splits at ASCII white space only
         lines = [line for line in text.split("\n") if line.strip(" \t\n\r\x0b\x0c")]
         low = text.lower()
+        insults = {word: len(_COUNTED[word].findall(low)) for word in _COUNTED if word in low}
         rows.append((
             len(words),
             len(text) - sum(map(text.count, " \t\n\r\x0b\x0c")),
@@ -80,9 +91,10 @@ def _measure(texts: list) -> list:
             repeated_words(words),
             sum(map(bytes.isupper, words)),
             text.count("!"),
-            sum(word in low and bool(_INSULT[word].search(low)) for word in INSULTS),
+            sum(insults.get(word, 0) > 0 for word in INSULTS),
+            sum(insults.values()),
         ))
-    return list(zip(*rows)) if rows else [[]] * 9
+    return list(zip(*rows)) if rows else [[]] * 10
 
 
 def ledger(docs: DataFrame, text: str = "text", keep: list | None = None) -> DataFrame:
@@ -124,7 +136,7 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
     return each.groupBy("rule").agg(F.sum(failed).alias("failed"), F.sum(only).alias("only_this")).orderBy("rule")
 
 
-def keep_good(docs: DataFrame, policy: str = "web-v2") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = "web-v3") -> DataFrame:
     """The documents that pass the policy, with their own columns."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
     renamed = docs.select(F.struct(*columns).alias("_row"), F.col("text").alias("_text"))

@@ -30,7 +30,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     entries = quality_rules.ledger(read_texts(spark, folder).select("doc_id", "text"), keep=["doc_id"])
     base = quality_rules.passes("base")
     return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          (~base).alias("base_failed"), (base & quality_rules.passes("web-v2")).alias("kept"), "failures")
+                          (~base).alias("base_failed"), (base & quality_rules.passes("web-v3")).alias("kept"), "failures")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

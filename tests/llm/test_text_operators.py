@@ -59,6 +59,15 @@ def test_policies_and_ablation_read_the_ledger(docs):
         assert entries.where(f"failures & {without} = 0").count() == kept + row["only_this"]
 
 
+def test_insults_are_judged_by_their_share_of_the_words(spark):
+    # Made-up texts: one insult repeated, one German insult, and three different ones in a long text.
+    plain = [f"word{i}" for i in range(1000)]
+    rows = [(1, " ".join(plain[:60] + ["Idiot!", "idiots"])), (2, " ".join(plain[:60] + ["Trottel"])),
+            (3, " ".join(plain + ["trash", "ugly", "garbage"])), (4, " ".join(plain[:60]))]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, DOCS))
+    assert {r["doc_id"] for r in kept.collect()} == {3, 4}
+
+
 def test_quality_keeps_columns(spark):
     good = " ".join(f"plain{i} words" for i in range(60))
     rows = spark.createDataFrame([(1, good, "a", 5), (2, "short", "b", None), (None, good, None, 1), (1, good, "a", 5)],
