@@ -394,19 +394,19 @@ def test_every_id_is_scored_once():
     assert np.allclose(model.log_probabilities(texts_, 2), [np.log(counts[t] / 20).sum() for t in texts_], rtol=1e-4)
 
 
-def test_eight_ids_before_count_everywhere():
+def test_32_ids_before_count_everywhere():
     from deliverylens.llm.attention import Attention
     model = Attention(np.ones(6))
     rng = np.random.default_rng(2)
     model.rows = 0.4 * rng.normal(size=model.rows.shape)
-    text = rng.integers(0, 5, 100)
+    text = rng.integers(0, 5, 300)
 
     def last(t):
         return np.subtract(*model.log_probabilities([t, t[:-1]]))
 
-    for n in range(8, 100):
+    for n in range(32, 300):
         other = text[:n + 1].copy()
-        other[n - 8] = (other[n - 8] + 1) % 5
+        other[n - 32] = (other[n - 32] + 1) % 5
         assert abs(last(other) - last(text[:n + 1])) > 1e-9
 
 
