@@ -10,13 +10,16 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from functools import lru_cache
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.session import shared_dir
 
-from . import decontaminate, html_text, importance, line_dedup, packing, quality_rules, repeats, scoring, simhash, token_files
+from . import (bpe, decontaminate, html_text, importance, line_dedup, merkle, packing, quality_rules, repeats, scoring, search,
+               simhash, token_files)
 from .frames import read_texts, with_computed
 
 
@@ -82,3 +85,42 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier documents already have, and a digest of the rest."""
     kept = repeats.remove_repeats(read_texts(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@lru_cache(maxsize=1)
+def _decimals(size: int) -> list[str]:
+    return list(map(str, range(size)))
+
+
+def _id_digests(codec: bpe.Codec, ids: bytes) -> tuple[int, str, str]:
+    numbers = " ".join(map(_decimals(len(codec.tokens)).__getitem__, memoryview(ids).cast("I")))
+    return len(ids) // 4, sha256(numbers.encode()).hexdigest(), sha256(codec.decode(ids).encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many token ids every document has, a digest of the ids and one of the text decoded from them."""
+    return bpe.encode(read_texts(spark, folder), tokenizer_file("word_bpe_49k.json"), convert=_id_digests,
+                      fields="n_tokens long, ids_sha256 string, decoded_sha256 string", keep=["doc_id"])
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the table's Merkle manifest, checked with the text in lower case for a third of them.
+
+    These stand for tampered documents: their proofs lead to the root only if the text had no capital letter.
+    """
+    docs = read_texts(spark, folder)
+    others = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "".join(map(chr, range(65, 91)))
+    leaf, changed = merkle.row_digest(*others, "text"), merkle.row_digest(*others, F.translate("text", capitals, capitals.lower()))
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, changed).alias("presented"))
+    proved, root = merkle.manifest(rows, "lang", "doc_id")
+    checked = proved.select("doc_id", "leaf", "subroot", F.lit(root).cast("string").alias("root"),
+                            merkle.proof_digest("proof").alias("proof_sha256"),
+                            merkle.folded(F.coalesce("presented", "leaf"), "proof").alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_texts(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
