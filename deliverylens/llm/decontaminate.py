@@ -7,6 +7,9 @@ one of the three masks, so hashing the masked words of benchmark and documents
 and joining the hashes finds every such overlap.  Around each hit the two texts
 are then aligned and counted.
 
+Items of fewer than twelve words are too common to prove anything inside a text;
+they match only where they fill a whole line.
+
 The benchmark is taken in blocks of bounded size, each searched in all documents.
 """
 
@@ -48,19 +51,20 @@ def _seeds(ids: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarr
 
 
 class BenchmarkBlock:
-    """Seed index of some benchmark items.  Items without words never match; items of
-    fewer than twelve words match as a whole and without changes."""
+    """Seed index of some benchmark items.  Items without words never match."""
 
     def __init__(self, items: list[tuple]):
         self.items = [item for item, _ in items]
         self.vocabulary: dict[str, int] = {}
         number = self.vocabulary.setdefault
         self.texts = [np.array([number(w, len(self.vocabulary) + 1) for w in words], np.int64) for _, words in items]
-        short = {tuple(range(len(t))) for t in self.texts if 0 < len(t) < SPAN}
-        self.masks = list(dict.fromkeys([*MASKS, *sorted(short)]))
+        self.short: dict[tuple, list] = {}
+        for item, words in items:
+            if 0 < len(words) < SPAN:
+                self.short.setdefault(tuple(words), []).append(item)
         keys, owners, places = [], [], []
         for owner, text in enumerate(self.texts):
-            for mask in (MASKS if len(text) >= SPAN else [tuple(range(len(text)))] if len(text) else []):
+            for mask in MASKS if len(text) >= SPAN else ():
                 at, key = _seeds(text, mask)
                 keys.append(key)
                 places.append(at)
@@ -79,7 +83,7 @@ class BenchmarkBlock:
         starts = np.cumsum([0] + [len(p) + SPAN for p in parts])
         ids = np.concatenate([x for p in parts for x in (p, gap)]) if parts else gap
         hits = set()
-        for mask in self.masks:
+        for mask in MASKS:
             at, key = _seeds(ids, mask)
             first, last = np.searchsorted(self.keys, key, "left"), np.searchsorted(self.keys, key, "right")
             at, first, last = (x[last > first] for x in (at, first, last))
@@ -89,20 +93,29 @@ class BenchmarkBlock:
         for doc, owner, shift in sorted(hits):
             if found := self._overlap(self.texts[owner], parts[doc], shift):
                 out[doc].append({"item_id": self.items[owner], **found})
+        for text, leaks in zip(texts, out) if self.short else ():
+            leaks += self._whole_lines(text)
         return out
 
+    def _whole_lines(self, text: str | None) -> Iterator[dict]:
+        at = 0
+        for line in (text or "").split("\n"):
+            words = tuple(words_of(line))
+            for item in self.short.get(words, ()):
+                yield {"item_id": item, "first_word": at, "n_words": len(words), "n_equal": len(words)}
+            at += len(words)
+
     @staticmethod
     def _overlap(item: np.ndarray, words: np.ndarray, shift: int) -> dict | None:
         low, high = max(0, -shift), min(len(item), len(words) - shift)
-        need = min(SPAN, len(item))
-        if high - low < need:
+        if high - low < SPAN:
             return None
         equal = item[low:high] == words[low + shift:high + shift]
         total = np.concatenate(([0], np.cumsum(equal)))
-        good = np.flatnonzero(total[need:] - total[:-need] >= need - (MOST_CHANGED if need == SPAN else 0))
+        good = np.flatnonzero(total[SPAN:] - total[:-SPAN] >= SPAN - MOST_CHANGED)
         if not len(good):
             return None
-        a, b = int(good[0]), int(good[-1]) + need
+        a, b = int(good[0]), int(good[-1]) + SPAN
         return {"first_word": a + low + shift, "n_words": b - a, "n_equal": int(total[b] - total[a])}
 
 
@@ -138,7 +151,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, most_words: int = 500_000) -
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, most_words: int = 500_000) -> DataFrame:
-    """The documents without any overlap, with their own columns."""
+    """The documents without any overlap, with their own columns.
+
+    Null and wordless texts stay, as do repeated rows without an overlap; an empty
+    benchmark leaves all documents, an empty table none.
+    """
     columns = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.col("text").alias("_text"))
     for block in blocks(benchmark, most_words):

@@ -90,6 +90,10 @@ def _replicate(batches):
                                          ["anchor", "fingerprint", "node"])
 
 
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed number it would count the bits of its absolute value
+
+
 def group_links(values: np.ndarray, nodes: np.ndarray, max_bits: int) -> tuple[list, list]:
     """Links that join each component of one anchor's fingerprints: a spanning forest, not all pairs."""
     left, found = np.arange(len(values)), ([], [])
@@ -97,7 +101,7 @@ def group_links(values: np.ndarray, nodes: np.ndarray, max_bits: int) -> tuple[l
         front, left = left[:1], left[1:]
         while len(front) and len(left):
             at, front = front[0], front[1:]
-            near = np.bitwise_count(values[left] ^ values[at]) <= max_bits
+            near = _differing_bits(values[left], values[at]) <= max_bits
             if near.any():
                 new, left = left[near], left[~near]
                 found[0].extend(nodes[new].tolist())
@@ -121,7 +125,7 @@ def _compare(max_bits: int):
             same = g[step:] == g[:-step]
             if not same.any():
                 break
-            near = same & (np.bitwise_count(v[step:] ^ v[:-step]) <= max_bits)
+            near = same & (_differing_bits(v[step:], v[:-step]) <= max_bits)
             first += n[step:][near].tolist()
             second += n[:-step][near].tolist()
         for k in np.flatnonzero(sizes > 16):

@@ -144,10 +144,10 @@ def test_near_duplicates(docs):
 @pytest.mark.parametrize("block", [5, 4096])
 def test_links_of_crowded_anchors(spark, block):
     rng = np.random.default_rng(3)
-    centres = rng.integers(0, 1 << 62, 4)
-    values = {int(c) ^ sum(1 << int(b) for b in rng.choice(62, rng.integers(0, 5))) for c in centres for _ in range(60)}
+    centres = rng.integers(0, 1 << 64, 4, np.uint64)
+    values = {int(c) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)) for c in centres for _ in range(60)}
     prints = dict(enumerate(sorted(values)))
-    table = spark.createDataFrame([(v, n) for n, v in prints.items()], "fingerprint long, node long")
+    table = spark.createDataFrame([(v - (v >> 63 << 64), n) for n, v in prints.items()], "fingerprint long, node long")
     from deliverylens.llm.components import components
     found = {r["node"]: r["root"] for r in components(simhash.near_links(table, 4, block)).collect()}
     assert {n: found.get(n, n) for n in prints} == brute_components(prints)
@@ -254,6 +254,15 @@ def test_planted_passages_are_found(spark, empty):
     assert decontaminate.overlaps(empty, benchmark).count() == 0
 
 
+def test_short_items_match_whole_lines_only(spark):
+    benchmark = spark.createDataFrame([(1, "True"), (2, "the answer is four")], "item_id long, text string")
+    cases = ["It is true that stone is hard.", "Question one:\n TRUE.\nnext", "so the answer is four", "The answer is: four", None]
+    docs = spark.createDataFrame(list(enumerate(cases)), DOCS)
+    found = decontaminate.overlaps(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 1, 1), (3, 2, 0, 4, 4)]
+    assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 2, 4}
+
+
 def test_masks_find_every_two_substitutions():
     from itertools import combinations
     for changed in combinations(range(decontaminate.SPAN), decontaminate.MOST_CHANGED):
