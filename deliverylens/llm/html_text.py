@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 
 from .frames import with_computed
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>|<[!?/][^>]*>", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LABEL = re.compile(r'data-main="([01])"')
 
 #: Elements whose content is no text of the page.
 HIDDEN = frozenset("script style template noscript svg iframe object textarea select title head".split())
+RAW = frozenset("script style textarea title".split())  # of these, whose content is no markup at all
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; every other element begins and ends a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike "
@@ -55,6 +56,16 @@ class Block:
         self.chars = self.linked = 0
 
 
+def _end_of(tag: str, around: list[str], page: str, at: int) -> int:
+    """Where a hidden element's content ends: at its own end tag, or else where the closest of the elements around it ends."""
+    if closing := re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at):
+        return closing.end()
+    for parent in reversed(around):
+        if closing := re.compile(rf"</{parent}\b", re.I).search(page, at):
+            return closing.start()
+    return len(page) if tag in RAW else at
+
+
 def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """The page's blocks, parents first, and its runs of text, each with the number of its block.
 
@@ -101,8 +112,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             held.append(" ")
         elif tag in HIDDEN and tag != "head":
             if not found[3].endswith("/"):
-                closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-                at = closing.end() if closing else end
+                at = _end_of(tag, [t for t, _ in stack if t not in INLINE], page, at)
         elif tag in INLINE:
             if tag not in VOID:
                 stack.append((tag, stack[-1][1]))

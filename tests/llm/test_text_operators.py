@@ -315,6 +315,16 @@ def test_page_texts(spark):
     assert found[2] == found[3] == ("", 0)
 
 
+def test_broken_markup_costs_no_text(spark):
+    article = "<p title=don't>Stone bridges last for hundreds of years, they say.</p><p>Wooden ones burn now and then, says the council.</p>"
+    pages = {1: article, 2: f"<div><svg><path d=1></div>{article}", 3: f"<div>{article}<object></div><p>The ferry stops at seven, winter and summer.</p>",
+             4: f"{article}<script>var a = '<p>no text</p>'", 5: f"<iframe src='x'>{article}"}
+    rows = spark.createDataFrame([(i, "u", f"<body><article>{x}") for i, x in pages.items()], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract(rows).collect()}
+    text = "Stone bridges last for hundreds of years, they say.\nWooden ones burn now and then, says the council."
+    assert found == {1: text, 2: text, 3: text + "\nThe ferry stops at seven, winter and summer.", 4: text, 5: text}
+
+
 # Importance resampling
 def test_resampling_prefers_documents_like_the_good_ones(spark, empty):
     import random
