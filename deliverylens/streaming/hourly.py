@@ -1,21 +1,12 @@
-"""Streaming hourly cancel rate.
-
-An order's contribution to its creation hour depends on three facts that
-only ever become true: the order row arrived, a cancel arrived, a delivery
-arrived.  Each fact is de-duplicated per order with streaming state, and
-stream-stream inner joins (no watermark, so a cancel days later still
-matches) emit each combination exactly once, when its last fact arrives:
-
-* order row            -> +1 order in its hour
-* order row and cancel -> +1 cancelled
-* order row and delivery -> +1 delivered
-* order row, delivery and cancel -> -1 delivered (a late cancel turns a
-  delivered order into a cancelled one)
-
-All state lives in Spark's state store on the JVM, partitioned by
-``order_id``.  Each micro-batch adds its per-hour changes to the previous
-version of the hourly table and writes a new version; a replayed batch
-recomputes the same version from the same inputs.
+"""Hourly cancel rate, kept current from streams.
+
+An order belongs to the hour of its creation and counts there as delivered or
+cancelled, whichever its events say by now.  They may come long before or after
+its order row.  No streaming state is kept for them: the ledger (:mod:`.ledger`)
+looks the batch's orders up in stored blocks, and each hour's counts change by
+what these orders count now less what they counted before.  So memory does not
+grow with the history, and a cancel of any age still turns a delivered order into
+a cancelled one.
 """
 
 from __future__ import annotations
@@ -27,41 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deliverylens.functions.money import pct
-from deliverylens.sources.schemas import CANCEL, DELIVER, SCHEMAS
-from deliverylens.streaming.refresh import read_latest_version, write_version
+from deliverylens.sources.schemas import PRODUCTS
+from deliverylens.streaming.changes import run_on_changes
+from deliverylens.streaming.ledger import ORDERS_PER_BLOCK, OrderLedger
+from deliverylens.streaming.versions import read_latest_version, write_version
 
 HOURLY_SCHEMA = "hour int, orders long, delivered long, canceled long"
 
 
-def _stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+def hour_changes(states: DataFrame) -> DataFrame:
+    """By how much each hour's counts change, from the ledger's changes."""
+    orders = (states.where("source = 'order'").groupBy("sign", "order_id")
+              .agg(F.min("date").alias("date"), F.min_by("hour", F.struct("date", "hour")).alias("hour"),
+                   F.max("cancelled").alias("cancelled"), F.max("delivered").alias("delivered")))
 
+    def signed(condition: str) -> F.Column:
+        return F.sum(F.when(F.expr(condition), F.col("sign")).otherwise(0))
 
-def _delta(df: DataFrame, orders: int, delivered: int, canceled: int) -> DataFrame:
-    return df.select(F.col("hour").cast("int").alias("hour"), F.lit(orders).cast("long").alias("d_orders"),
-                     F.lit(delivered).cast("long").alias("d_delivered"),
-                     F.lit(canceled).cast("long").alias("d_canceled"))
-
-
-def hourly_changes(spark: SparkSession, sources: dict[str, str],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of per-hour count changes (``hour, d_orders, d_delivered, d_canceled``)."""
-    orders = (_stream(spark, sources["delivery_orders"], "delivery_orders", max_files_per_trigger)
-              .select("order_id", F.hour("creation_time").alias("hour")).dropDuplicates(["order_id"]))
-    cancels = (_stream(spark, sources["user_actions"], "user_actions", max_files_per_trigger)
-               .filter(F.col("action") == CANCEL).select(F.col("order_id").alias("cancel_id"))
-               .dropDuplicates(["cancel_id"]))
-    deliveries = (_stream(spark, sources["courier_actions"], "courier_actions", max_files_per_trigger)
-                  .filter(F.col("action") == DELIVER).select(F.col("order_id").alias("deliver_id"))
-                  .dropDuplicates(["deliver_id"]))
-    cancelled = orders.join(cancels, F.col("order_id") == F.col("cancel_id"))
-    delivered = orders.join(deliveries, F.col("order_id") == F.col("deliver_id"))
-    delivered_then_cancelled = delivered.join(cancels, F.col("order_id") == F.col("cancel_id"))
-    return (_delta(orders, 1, 0, 0).unionByName(_delta(cancelled, 0, 0, 1))
-            .unionByName(_delta(delivered, 0, 1, 0)).unionByName(_delta(delivered_then_cancelled, 0, -1, 0)))
+    return orders.groupBy("hour").agg(F.sum("sign").alias("orders"), signed("delivered and not cancelled").alias("delivered"),
+                                      signed("cancelled").alias("canceled"))
 
 
 def latest_hourly(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
@@ -85,19 +60,17 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_hourly_cancel_rate(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            orders_per_block: int = ORDERS_PER_BLOCK) -> StreamingQuery:
     """Streaming job keeping ``<root>/hourly`` (versioned counts) and ``<root>/report`` current."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_hourly(spark, root, before=batch_id).select(
-            "hour", F.col("orders").alias("d_orders"), F.col("delivered").alias("d_delivered"),
-            F.col("canceled").alias("d_canceled"))
-        summed = (prev.unionByName(batch.select(prev.columns)).groupBy("hour")
-                  .agg(F.sum("d_orders").alias("orders"), F.sum("d_delivered").alias("delivered"),
-                       F.sum("d_canceled").alias("canceled")))
+    ledger = OrderLedger(spark, root, orders_per_block)
+    no_prices = spark.createDataFrame([], PRODUCTS)
+
+    def apply(batch_id: int, *rows: DataFrame) -> None:
+        changes = hour_changes(ledger.changes(batch_id, *rows, no_prices))
+        summed = (latest_hourly(spark, root, before=batch_id).unionByName(changes).groupBy("hour")
+                  .agg(*[F.sum(c).alias(c) for c in ("orders", "delivered", "canceled")]))
         write_version(summed, os.path.join(root, "hourly"), batch_id)
         write_version(hourly_report(latest_hourly(spark, root)), os.path.join(root, "report"), batch_id)
 
-    writer = (hourly_changes(spark, sources, max_files_per_trigger).writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_on_changes(spark, sources, apply, checkpoint, max_files_per_trigger, available_now)

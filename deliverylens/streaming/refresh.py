@@ -1,22 +1,18 @@
 """Keeping the gross profit report current as rows arrive.
 
-A late ``cancel_order`` rewrites history: it removes its order from the
-order's creation day and from every day a courier touched it, so no finite
-watermark yields the batch answer.  Instead, arriving rows are stored by day
-and batch, and each batch recomputes only the days it touches:
-
-1. the batch's rows are written to the store under ``date=<day>/batch=<id>``,
-   replacing any earlier attempt of the same batch (so replays are harmless);
-2. the touched days are the creation days and courier-event days of every
-   order the batch names;
-3. those days' revenue, VAT and costs are recomputed from the stored rows of
-   those days and the user rows of their orders, with the batch report's
-   own functions;
-4. a new version of the small daily table replaces those days, and the
-   running totals are recomputed over the daily rows.
-
-The streaming job unions the three change streams into one query, so one
-checkpoint orders all arrivals and each micro-batch runs the steps above.
+A late ``cancel_order`` rewrites history: it removes its order from the order's
+creation day and from every day a courier touched it, so no finite watermark
+yields the batch answer.  Two jobs keep the report equal to the batch one:
+
+* :func:`apply_batch` stores the rows of each batch and computes the days again
+  that the batch touches.  An index in blocks of neighbouring ``order_id`` says
+  which days an order touched, so a batch reads the blocks of its own orders, the
+  touched days' rows and the user events of these days' orders, and nothing else.
+* :func:`live_gross_profit` streams.  It enters each micro-batch in a ledger
+  (:mod:`.ledger`) and changes the daily totals by what the batch's orders add
+  now less what they added before.
+
+Both may repeat a batch after a failure: it replaces its own earlier attempt.
 """
 
 from __future__ import annotations
@@ -31,59 +27,65 @@ from deliverylens.functions.money import MONEY
 from deliverylens.functions.tariff import DEFAULT_TARIFF
 from deliverylens.operators import finance as fin
 from deliverylens.plans.reports import GROSS_PROFIT_COLUMNS, profit_columns
+from deliverylens.sources.folders import FolderTable
 from deliverylens.sources.schemas import SCHEMAS
-from deliverylens.streaming.ingest import read_if_exists
+from deliverylens.streaming.changes import run_on_changes
+from deliverylens.streaming.ledger import ORDERS_PER_BLOCK, OrderLedger, block_of
+from deliverylens.streaming.versions import read_latest_version, write_version
 
-_DAY = {"user_actions": "time", "courier_actions": "time", "delivery_orders": "creation_time"}
 DAILY_SCHEMA = "date date, revenue decimal(38,2), costs decimal(38,2), tax decimal(38,2)"
 
 
-def _store_path(root: str, name: str) -> str:
-    return os.path.join(root, "store", name)
-
-
-def store_batch(spark: SparkSession, root: str, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Write a batch's rows of one table under ``date=<day>/batch=<id>``, replacing an earlier attempt."""
-    (rows.withColumn("date", F.to_date(_DAY[name])).withColumn("batch", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "batch").parquet(_store_path(root, name)))
-
-
-def stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Stored rows of a table with their ``date`` and ``batch`` partition columns."""
-    return read_if_exists(spark, _store_path(root, name))
-
-
-def _cols(name: str) -> list[str]:
-    return [f.name for f in SCHEMAS[name]]
-
-
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name]).withColumn("date", F.lit(None).cast("date"))
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``<path>/version=<n>``, replacing only an earlier attempt of that same version.
-
-    A version without rows leaves no folder, so every version is also noted in ``<path>_versions``.
-    """
-    def write(rows: DataFrame, to: str) -> None:
-        (rows.withColumn("version", F.lit(version).cast("long")).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(to))
-
-    write(df, path)
-    write(df.sparkSession.range(1), f"{path}_versions")
-
-
-def read_latest_version(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """Rows (``schema``) of the newest version under ``path``, optionally older than ``before``; none if it has none."""
-    versions, table = read_if_exists(spark, f"{path}_versions"), read_if_exists(spark, path)
-    if versions is not None and before is not None:
-        versions = versions.filter(F.col("version") < before)
-    newest = None if versions is None else versions.agg(F.max("version")).first()[0]
-    if table is None or newest is None:
-        return spark.createDataFrame([], schema)
-    return table.filter(F.col("version") == newest).drop("version")
+class History:
+    """The rows applied so far: orders and courier events by day; user events, and each order's days, by block of orders."""
+
+    def __init__(self, spark: SparkSession, root: str, orders_per_block: int = ORDERS_PER_BLOCK):
+        def table(name: str, key: str, kind: str, schema) -> FolderTable:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+            return FolderTable(spark, os.path.join(root, "store", name), f"{columns}, {key} {kind}", key)
+
+        self.orders_per_block = orders_per_block
+        self.orders = table("delivery_orders", "date", "date", SCHEMAS["delivery_orders"])
+        self.courier_actions = table("courier_actions", "date", "date", SCHEMAS["courier_actions"])
+        self.user_actions = table("user_actions", "block", "long", SCHEMAS["user_actions"])
+        self.order_days = FolderTable(spark, os.path.join(root, "store", "order_days"), "order_id long, date date, block long",
+                                      "block", fold=DataFrame.distinct)
+
+    def blocks(self, order_ids: DataFrame) -> list[int]:
+        """The blocks of some orders: one number for each million neighbouring ids."""
+        return [r["block"] for r in order_ids.select(self.block()).distinct().collect() if r["block"] is not None]
+
+    def block(self) -> F.Column:
+        return block_of("order_id", self.orders_per_block).alias("block")
+
+    def add(self, batch_id: int, user_actions: DataFrame, courier_actions: DataFrame, orders: DataFrame) -> None:
+        """Store a batch, replacing an earlier attempt."""
+        orders = orders.withColumn("date", F.to_date("creation_time"))
+        courier_actions = courier_actions.withColumn("date", F.to_date("time"))
+        self.orders.write(orders, batch_id)
+        self.courier_actions.write(courier_actions, batch_id)
+        self.user_actions.write(user_actions.withColumn("block", self.block()), batch_id)
+        days = orders.select("order_id", "date").unionByName(courier_actions.select("order_id", "date")).distinct()
+        self.order_days.write(days.withColumn("block", self.block()), batch_id)
+
+    def touched_days(self, order_ids: DataFrame, upto: int) -> list:
+        """Every day on which one of the orders was created or had a courier event."""
+        rows = self.order_days.read(self.blocks(order_ids), upto + 1).join(order_ids, "order_id", "left_semi")
+        return [r["date"] for r in rows.select("date").distinct().collect()]
+
+    def of_days(self, days: list, upto: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """User events, courier events and orders of the orders seen on ``days``; the last two on these days alone."""
+        orders, courier_actions = self.orders.read(days, upto + 1), self.courier_actions.read(days, upto + 1)
+        ids = orders.select("order_id").unionByName(courier_actions.select("order_id")).distinct()
+        users = self.user_actions.read(self.blocks(ids), upto + 1).join(ids, "order_id", "left_semi")
+        return users, courier_actions, orders
+
+    def tidy(self, days: list, blocks: list[int], upto: int) -> None:
+        """Merge the folders of days and blocks that many batches have touched."""
+        for table in (self.orders, self.courier_actions):
+            table.tidy(days, upto)
+        for table in (self.user_actions, self.order_days):
+            table.tidy(blocks, upto)
 
 
 def latest_daily(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
@@ -93,38 +95,24 @@ def latest_daily(spark: SparkSession, root: str, before: int | None = None) -> D
 
 def apply_batch(spark: SparkSession, root: str, products: DataFrame, batch_id: int,
                 user_actions: DataFrame, courier_actions: DataFrame, orders: DataFrame,
-                tariff=DEFAULT_TARIFF) -> DataFrame:
-    """Apply one batch of rows and return the refreshed gross profit report."""
-    parts = {"user_actions": user_actions, "courier_actions": courier_actions, "delivery_orders": orders}
-    for name, rows in parts.items():
-        store_batch(spark, root, name, rows.select(_cols(name)), batch_id)
-    s_ua, s_ca, s_o = (stored(spark, root, n) for n in parts)
-    s_ua = s_ua if s_ua is not None else _empty(spark, "user_actions")
-    s_ca = s_ca if s_ca is not None else _empty(spark, "courier_actions")
-    s_o = s_o if s_o is not None else _empty(spark, "delivery_orders")
+                tariff=DEFAULT_TARIFF, orders_per_block: int = ORDERS_PER_BLOCK) -> DataFrame:
+    """Apply one batch of rows and return the refreshed gross profit report.
 
+    Batches are numbered in the order in which they are first applied.
+    """
+    history = History(spark, root, orders_per_block)
+    history.add(batch_id, user_actions, courier_actions, orders)
     touched = (user_actions.select("order_id").unionByName(courier_actions.select("order_id"))
                .unionByName(orders.select("order_id")).distinct())
-    day_rows = (s_o.join(touched, "order_id", "left_semi").select("date")
-                .unionByName(s_ca.join(touched, "order_id", "left_semi").select("date"))
-                .distinct().collect())
-    days = [r["date"] for r in day_rows]
-
-    o_d = s_o.filter(F.col("date").isin(days))
-    ca_d = s_ca.filter(F.col("date").isin(days))
-    their_orders = o_d.select("order_id").unionByName(ca_d.select("order_id"))
-    ua_d = s_ua.join(their_orders, "order_id", "left_semi")
-    ua_d, ca_d, o_d = ua_d.select(_cols("user_actions")), ca_d.select(_cols("courier_actions")), \
-        o_d.select(_cols("delivery_orders"))
-
-    sales = fin.daily_sales(ua_d, o_d, products)
-    fresh = (sales.join(fin.daily_costs(ua_d, ca_d, o_d, tariff), "date", "left")
-             .filter(F.col("date").isin(days))
+    days = history.touched_days(touched, batch_id)
+    users, couriers, created = history.of_days(days, batch_id)
+    sales = fin.daily_sales(users, created, products)
+    fresh = (sales.join(fin.daily_costs(users, couriers, created, tariff), "date", "left")
              .select("date", "revenue", "costs", "tax"))
-    kept = latest_daily(spark, root, before=batch_id).filter(~F.col("date").isin(days)) \
-        .select("date", "revenue", "costs", "tax")
+    kept = latest_daily(spark, root, before=batch_id).filter(~F.col("date").isin(days)).select("date", "revenue", "costs", "tax")
     daily = kept.unionByName(fresh).select("date", *[F.col(c).cast(MONEY).alias(c) for c in ("revenue", "costs", "tax")])
     write_version(daily, os.path.join(root, "daily"), batch_id)
+    history.tidy(days, history.blocks(touched), batch_id)
     return report(spark, root)
 
 
@@ -134,63 +122,88 @@ def report(spark: SparkSession, root: str) -> DataFrame:
     return profit_columns(daily).select(GROSS_PROFIT_COLUMNS).orderBy("date")
 
 
-def read_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report table written by :func:`live_gross_profit` after its latest micro-batch."""
-    schema = report(spark, root).schema
-    return read_latest_version(spark, os.path.join(root, "report"), schema).select(GROSS_PROFIT_COLUMNS).orderBy("date")
+_TOTALS = {"orders": "long", "priced_orders": "long", "valued_orders": "long", "revenue": "decimal(38,2)", "tax": "decimal(38,2)",
+           "served_orders": "long", "delivered": "long", "couriers": "long"}
+TOTALS_SCHEMA = "date date, " + ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("date").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in _TOTALS.items()])
+
 
+def day_changes(states: DataFrame) -> DataFrame:
+    """What live orders add to each day's totals, from the ledger's changes."""
+    def signed(condition: F.Column | str) -> F.Column:
+        return F.sum(F.when(F.expr(condition) if isinstance(condition, str) else condition, F.col("sign")).otherwise(0))
 
-CHANGE_SCHEMA = ("kind string, actor_id bigint, order_id bigint, action string, time timestamp_ntz, "
-                 "creation_time timestamp_ntz, product_ids array<bigint>")
+    order_days = states.where("user_rows > 0 and not cancelled").groupBy("sign", "order_id", "date").agg(
+        F.max("user_rows").cast("decimal(18,0)").alias("times"), F.max(F.col("source") == "order").alias("created"),
+        F.max(F.col("source") == "courier").alias("served"), F.sum("delivers").alias("delivers"),
+        *[F.sum(c).alias(c) for c in ("units", "value", "tax")])
+    money = [F.coalesce(F.sum(F.col("sign") * F.col(c) * F.col("times")), F.lit(0)).cast(MONEY).alias(name)
+             for c, name in (("value", "revenue"), ("tax", "tax"))]
+    return order_days.groupBy("date").agg(
+        signed("created").alias("orders"), signed("created and units > 0").alias("priced_orders"),
+        signed("value is not null").alias("valued_orders"), *money, signed("served").alias("served_orders"),
+        signed("delivers > 0").alias("delivered")).withColumn("couriers", F.lit(0))
 
 
-def as_changes(df: DataFrame, kind: str) -> DataFrame:
-    """Project rows of one raw table onto the common change schema."""
-    def typed(c: str, t: str):
-        return F.lit(None).cast(t).alias(c)
-    if kind == "user_actions":
-        return df.select(F.lit(kind).alias("kind"), F.col("user_id").alias("actor_id"), "order_id", "action",
-                         "time", typed("creation_time", "timestamp_ntz"), typed("product_ids", "array<bigint>"))
-    if kind == "courier_actions":
-        return df.select(F.lit(kind).alias("kind"), F.col("courier_id").alias("actor_id"), "order_id", "action",
-                         "time", typed("creation_time", "timestamp_ntz"), typed("product_ids", "array<bigint>"))
-    return df.select(F.lit(kind).alias("kind"), typed("actor_id", "bigint"), "order_id", typed("action", "string"),
-                     typed("time", "timestamp_ntz"), "creation_time", "product_ids")
+def courier_day_changes(states: DataFrame) -> DataFrame:
+    """By how many delivered live orders each courier's days change (``date, courier_id, delivered``)."""
+    return (states.where("source = 'courier' and delivers > 0 and user_rows > 0 and not cancelled")
+            .select("sign", "order_id", "date", F.col("actor_id").alias("courier_id")).distinct()
+            .groupBy("date", "courier_id").agg(F.sum("sign").alias("delivered")).where("delivered <> 0"))
 
 
-def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Back from the change schema to ``user_actions, courier_actions, delivery_orders`` rows."""
-    k = F.col("kind")
-    ua = changes.filter(k == "user_actions").select(F.col("actor_id").alias("user_id"), "order_id", "action", "time")
-    ca = changes.filter(k == "courier_actions").select(F.col("actor_id").alias("courier_id"), "order_id",
-                                                        "action", "time")
-    o = changes.filter(k == "delivery_orders").select("order_id", "creation_time", "product_ids")
-    return ua, ca, o
+def _deliveries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "courier_id").agg(F.sum("delivered").alias("delivered"))
 
 
-def change_stream(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """One stream of changes from the three raw tables (paths by table name)."""
-    streams = []
-    for kind in ("user_actions", "courier_actions", "delivery_orders"):
-        reader = spark.readStream.schema(SCHEMAS[kind])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams.append(as_changes(reader.parquet(sources[kind]), kind))
-    return streams[0].unionByName(streams[1]).unionByName(streams[2])
+def enter_batch(spark: SparkSession, root: str, products: DataFrame, batch_id: int, user_actions: DataFrame,
+                courier_actions: DataFrame, orders: DataFrame, tariff=DEFAULT_TARIFF,
+                orders_per_block: int = ORDERS_PER_BLOCK) -> DataFrame:
+    """Enter one batch in the ledger below ``root`` and return the gross profit report with its changes.
+
+    A courier earns the bonus of a day from a number of deliveries on, so these are
+    kept per courier and day; everything else is a sum over orders.
+    """
+    states = OrderLedger(spark, root, orders_per_block).changes(batch_id, user_actions, courier_actions, orders, products).persist()
+    couriers = FolderTable(spark, os.path.join(root, "courier_days"), "date date, courier_id long, delivered long", "date",
+                           fold=_deliveries)
+    couriers.write(courier_day_changes(states), batch_id)
+    before = read_latest_version(spark, os.path.join(root, "totals"), TOTALS_SCHEMA, batch_id)
+    changes = day_changes(states)
+    days = [r["date"] for r in changes.select("date").distinct().collect()]
+    bonuses = (_deliveries(couriers.read(days, batch_id + 1)).where(F.col("delivered") >= tariff.bonus_threshold)
+               .groupBy("date").agg(F.count("*").alias("couriers")))
+    recounted = before.withColumn("couriers", F.when(F.col("date").isin(days), 0).otherwise(F.col("couriers")))
+    totals = _added_up(recounted.unionByName(changes).unionByName(bonuses, allowMissingColumns=True))
+    write_version(totals, os.path.join(root, "totals"), batch_id)
+    couriers.tidy(days, batch_id)
+    states.unpersist()
+    return profit_of(read_latest_version(spark, os.path.join(root, "totals"), TOTALS_SCHEMA), tariff)
+
+
+def profit_of(totals: DataFrame, tariff=DEFAULT_TARIFF) -> DataFrame:
+    """The gross profit report from daily totals; a day without a courier event has no costs."""
+    days = totals.where("priced_orders > 0").withColumn("delivered", F.when(F.col("served_orders") > 0, F.col("delivered")))
+    return profit_columns(days.select("date", F.when(F.col("valued_orders") > 0, F.col("revenue")).alias("revenue"),
+                                      fin.costs_of(tariff).alias("costs"),
+                                      F.when(F.col("valued_orders") > 0, F.col("tax")).alias("tax"))).orderBy("date")
 
 
 def live_gross_profit(spark: SparkSession, sources: dict[str, str], products: DataFrame, root: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True, tariff=DEFAULT_TARIFF) -> StreamingQuery:
+                      available_now: bool = True, tariff=DEFAULT_TARIFF, orders_per_block: int = ORDERS_PER_BLOCK) -> StreamingQuery:
     """Streaming job keeping the gross profit report under ``root`` current."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ua, ca, o = split_changes(batch)
-        out = apply_batch(spark, root, products, batch_id, ua, ca, o, tariff)
+    def apply(batch_id: int, *rows: DataFrame) -> None:
+        out = enter_batch(spark, root, products, batch_id, *rows, tariff, orders_per_block)
         write_version(out, os.path.join(root, "report"), batch_id)
-        batch.unpersist()
 
-    writer = (change_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_on_changes(spark, sources, apply, checkpoint, max_files_per_trigger, available_now)
+
+
+def read_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report table written by :func:`live_gross_profit` after its latest micro-batch."""
+    schema = profit_of(spark.createDataFrame([], TOTALS_SCHEMA)).schema
+    return read_latest_version(spark, os.path.join(root, "report"), schema).select(GROSS_PROFIT_COLUMNS).orderBy("date")
