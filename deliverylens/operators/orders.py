@@ -72,17 +72,17 @@ def basket_units(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_V
 
 
 def order_totals(orders: DataFrame, products: DataFrame, reduced_names=REDUCED_VAT_NAMES, by: Sequence[str] = ("date",)) -> DataFrame:
-    """Per order and creation day, matched or not: ``value, tax, units, priced_units`` over all its rows.
+    """Per order and creation day, matched or not: ``copies`` (its rows) and ``value, tax, units, priced_units`` over them all.
 
     Empty and NULL baskets and unknown ids keep the order with ``units = 0``
     and NULL value, so one aggregate serves both revenue and order counts.
     ``by`` may ask for the ``hour`` of creation (0-23) beside the ``date``.
     """
     units = orders.select("order_id", F.to_date("creation_time").alias("date"), F.hour("creation_time").alias("hour"),
-                          F.explode_outer("product_ids").alias("product_id"))
+                          F.posexplode_outer("product_ids").alias("unit", "product_id"))
     return (units.join(priced_products(products, reduced_names), "product_id", "left")
             .groupBy("order_id", *by)
-            .agg(F.sum("price").alias("value"), F.sum("unit_vat").alias("tax"),
+            .agg(F.count(F.when(F.coalesce("unit", F.lit(0)) == 0, F.lit(1))).alias("copies"), F.sum("price").alias("value"), F.sum("unit_vat").alias("tax"),
                  F.count("name").alias("units"), F.count("price").alias("priced_units")))
 
 

@@ -1,5 +1,5 @@
 """Dashboard metrics built on the reports: cancellations, per-day unit
-economics, break-even, tariff comparisons and the main dashboard row.
+economics, break-even and tariff comparisons.
 """
 
 from __future__ import annotations
@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from deliverylens.functions.money import MONEY, pct, r2_ratio
 from deliverylens.functions.tariff import DEFAULT_TARIFF, MonthTariff, DatedTariff
 from deliverylens.operators import audience as aud
-from deliverylens.operators import couriers as cour
 from deliverylens.operators import finance as fin
 from deliverylens.operators.orders import distinct_orders, live_create_rows, order_values
 from deliverylens.operators.skew import exact_quantiles
-from deliverylens.plans import reports as rep
 from deliverylens.sources.schemas import ACCEPT, CANCEL, CREATE, DELIVER
 from deliverylens.sources.tables import DeliveryTables
 
@@ -137,25 +135,6 @@ def payers_per_active_courier(share_report: DataFrame) -> DataFrame:
     return share_report.select("date", r2_ratio("paying_users", "active_couriers").alias("ratio")).orderBy("date")
 
 
-def main_dashboard(t: DeliveryTables) -> DataFrame:
-    """One row per active day with growth, engagement, unit-economics and order outcomes."""
-    ua, ca = t.user_actions, t.courier_actions
-    status = (order_status(t).groupBy(F.to_date("creation_time").alias("date"))
-              .agg(F.count(F.when(F.col("delivered"), F.lit(1))).alias("delivered"),
-                   F.count(F.when(F.col("cancelled"), F.lit(1))).alias("canceled")))
-    j = (aud.cumulative_actors(ua, ca).select("date", "new_users", "new_couriers")
-         .join(aud.daily_paying_users(ua), "date", "left")
-         .join(cour.daily_active_couriers(ca), "date", "left")
-         .join(rep.order_frequency_share(t).select("date", "single_order_users_share"), "date", "left")
-         .join(daily_arpu(t).select("date", "arpu"), "date", "left")
-         .join(status, "date", "left"))
-    return (j.select("date", "new_users", "new_couriers", "paying_users", "active_couriers",
-                     "single_order_users_share", "arpu",
-                     F.coalesce("delivered", F.lit(0)).alias("delivered"),
-                     F.coalesce("canceled", F.lit(0)).alias("canceled"))
-            .orderBy("date"))
-
-
 def order_lifecycle(t: DeliveryTables) -> DataFrame:
     """One fact row per order: basket size and value, buyer, cancellation and courier times.
 
@@ -194,7 +173,7 @@ def order_lifecycle(t: DeliveryTables) -> DataFrame:
 __all__ = [
     "order_status", "hourly_cancel_rate", "daily_arpu", "break_even", "tariff_savings",
     "profit_by_tariff_period", "orders_per_paying_user", "acquisition_growth",
-    "payers_per_active_courier", "main_dashboard", "order_lifecycle",
+    "payers_per_active_courier", "order_lifecycle",
 ]
 
 

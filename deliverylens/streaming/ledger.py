@@ -18,16 +18,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.operators.orders import order_totals
+from deliverylens.operators.events import COUNTS, SUMS, order_events
 from deliverylens.sources.folders import FolderTable
-from deliverylens.sources.schemas import ACCEPT, CANCEL, CREATE, DELIVER
 
 ORDERS_PER_BLOCK = 1_000_000
 _KEYS = ["block", "order_id", "source", "actor_id", "date", "hour"]
-_COUNTS = ["rows", "creates", "cancels", "accepts", "delivers", "units"]
-_SUMS = ["value", "tax"]
 FACTS = (", ".join(["block long, order_id long, source string, actor_id long, date date, hour int",
-                    *[f"{c} long" for c in _COUNTS], *[f"{c} decimal(28,2)" for c in _SUMS]]))
+                    *[f"{c} long" for c in COUNTS], *[f"{c} decimal(28,2)" for c in SUMS]]))
 
 
 def block_of(order_id: str | Column, orders_per_block: int = ORDERS_PER_BLOCK) -> Column:
@@ -37,24 +34,14 @@ def block_of(order_id: str | Column, orders_per_block: int = ORDERS_PER_BLOCK) -
 
 def added_up(facts: DataFrame) -> DataFrame:
     """One row per order, source, actor and hour."""
-    kinds = {**dict.fromkeys(_COUNTS, "long"), **dict.fromkeys(_SUMS, "decimal(28,2)")}
+    kinds = {**dict.fromkeys(COUNTS, "long"), **dict.fromkeys(SUMS, "decimal(28,2)")}
     return facts.groupBy(_KEYS).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def facts_of(user_actions: DataFrame, courier_actions: DataFrame, orders: DataFrame, products: DataFrame,
              orders_per_block: int = ORDERS_PER_BLOCK) -> DataFrame:
     """The facts (:data:`FACTS`) that some rows of the three growing tables state; rows without an order state none."""
-    def events(log: DataFrame, source: str, actor: str) -> DataFrame:
-        is_ = {name: (F.col("action") == action).cast("long") for name, action in
-               (("creates", CREATE), ("cancels", CANCEL), ("accepts", ACCEPT), ("delivers", DELIVER))}
-        return log.select("order_id", F.lit(source).alias("source"), F.col(actor).alias("actor_id"),
-                          F.to_date("time").alias("date"), F.hour("time").alias("hour"), F.lit(1).alias("rows"),
-                          *[c.alias(name) for name, c in is_.items()])
-
-    baskets = (order_totals(orders, products, by=("date", "hour"))
-               .select("order_id", F.lit("order").alias("source"), "date", "hour", F.lit(1).alias("rows"), "units", "value", "tax"))
-    rows = (events(user_actions, "user", "user_id").unionByName(events(courier_actions, "courier", "courier_id"))
-            .unionByName(baskets, allowMissingColumns=True).where("order_id is not null"))
+    rows = order_events(user_actions, courier_actions, orders, products).where("order_id is not null")
     return added_up(rows.withColumn("block", block_of("order_id", orders_per_block)))
 
 
