@@ -29,6 +29,7 @@ from deliverylens.plans import planning
 from deliverylens.plans import reports as rep
 from deliverylens.session import shared_dir
 from deliverylens.sources.tables import load_tables, read_table
+from deliverylens.streaming import audience as audience_stream
 from deliverylens.streaming import hourly as hourly_stream
 from deliverylens.streaming import ingest
 from deliverylens.streaming import refresh
@@ -421,6 +422,13 @@ def live_hourly_cancel_rate(spark, folder):
     return hourly_stream.read_report(spark, out)
 
 
+def live_audience(spark, folder):
+    out = run_folder(spark, "live_audience")
+    q = audience_stream.live_audience(spark, _sources(folder), out, os.path.join(out, "_checkpoint"))
+    q.awaitTermination()
+    return audience_stream.daily_counts(spark, out)
+
+
 def incremental_gross_profit(spark, folder, batches: int = 4):
     """Apply the three growing tables in ``batches`` creation-time slices, cancels last.
 

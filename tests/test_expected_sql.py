@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 SQL = load_expected_sql()
-SLOW = {"live_gross_profit", "live_hourly_cancel_rate", "incremental_gross_profit", "stream_ingest_user_actions",
+SLOW = {"live_gross_profit", "live_audience", "live_hourly_cancel_rate", "incremental_gross_profit", "stream_ingest_user_actions",
         "stream_ingest_courier_actions", "stream_upsert_delivery_orders"}
 
 
