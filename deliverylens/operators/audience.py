@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.money import pct, percent_change
 from deliverylens.operators.orders import live_create_rows
-from deliverylens.operators.skew import spread_join
+from deliverylens.operators.skew import pair_up, spread_join
 
 
 def first_day(log: DataFrame, id_col: str) -> DataFrame:
@@ -113,24 +113,22 @@ def order_cohort_tags(ua: DataFrame) -> DataFrame:
             .select("date", "user_id", "order_id", "first_date", "first_order_date"))
 
 
-def coincident_pairs(ua: DataFrame, ca: DataFrame) -> DataFrame:
+def coincident_pairs(ua: DataFrame, ca: DataFrame, crowded: int = 10_000) -> DataFrame:
     """Distinct ``(date, user_id, courier_id)`` whose events share an exact timestamp.
 
-    Both sides are reduced to distinct ``(time, id)`` before the equi-join on
-    ``time``; adaptive execution splits a timestamp shared by very many rows.
+    Both sides are reduced to distinct ``(time, id)`` first.  An instant that more
+    than ``crowded`` actors of a side share is paired up in parts.
     """
     u = ua.select("time", "user_id").distinct()
     c = ca.select("time", "courier_id").distinct()
-    return (u.join(c, "time")
-            .select(F.to_date("time").alias("date"), "user_id", "courier_id").distinct())
+    return pair_up(u, c, "time", crowded).select(F.to_date("time").alias("date"), "user_id", "courier_id").distinct()
 
 
-def coincident_actors(ua: DataFrame, ca: DataFrame) -> DataFrame:
+def coincident_actors(ua: DataFrame, ca: DataFrame, crowded: int = 10_000) -> DataFrame:
     """Pairs acting at the same instant, with each side's earliest pair day."""
-    pairs = coincident_pairs(ua, ca)
-    user_first = pairs.groupBy("user_id").agg(F.min("date").alias("user_first"))
-    courier_first = pairs.groupBy("courier_id").agg(F.min("date").alias("courier_first"))
-    return (spread_join(spread_join(pairs, user_first, ["user_id"], "inner"), courier_first, ["courier_id"], "inner")
+    users, couriers, _ = coincident_first_days(ua, ca)
+    pairs = spread_join(coincident_pairs(ua, ca, crowded), users.withColumnRenamed("first_date", "user_first"), ["user_id"], "inner")
+    return (spread_join(pairs, couriers.withColumnRenamed("first_date", "courier_first"), ["courier_id"], "inner")
             .select("date", "user_id", "courier_id", "user_first", "courier_first"))
 
 

@@ -55,3 +55,45 @@ def smaller_share(df: DataFrame, value: str, parts: int, bin_width: int | None =
     within = F.coalesce(F.sum("n").over(Window.partitionBy("_bin").orderBy(value).rowsBetween(*before)), F.lit(0))
     return (counts.withColumn("within", within).join(bins, "_bin")
             .select(value, F.floor(parts * (F.col("below") + F.col("within")) / F.col("total")).alias("part")))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str, seconds: int = 3600,
+                  crowded: int = 1_000_000) -> DataFrame:
+    """``df`` with the ``column`` of the row before, in ``order``, among the rows of the same ``keys``; NULL for the first.
+
+    ``order`` begins with a time.  A key with more than ``crowded`` rows is cut into
+    segments of so many ``seconds``, each ordered on its own; the last row of every
+    segment is carried over to the next, where it comes first.
+    """
+    keys, order = list(keys), list(order)
+    hot = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > crowded).select(*keys, F.lit(True).alias("_hot"))
+    segment = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(order[0])) / seconds)
+    rows = df.join(hot, keys, "left").withColumn("_segment", F.when(F.col("_hot"), segment))
+    last = F.max(F.struct(*order, F.col(column).alias("_value"))).alias("_last")
+    following = F.lead("_segment").over(Window.partitionBy(*keys).orderBy("_segment"))
+    carried = (rows.where("_hot").groupBy(*keys, "_segment").agg(last).withColumn("_segment", following)
+               .where("_segment is not null").select(*keys, "_segment", *[F.col(f"_last.{c}").alias(c) for c in order],
+                                                     F.col("_last._value").alias("_value"), F.lit(True).alias("_carried")))
+    rows = rows.drop("_hot").withColumn("_value", F.col(column)).unionByName(carried, allowMissingColumns=True)
+    own = Window.partitionBy(*keys, "_segment").orderBy(*order)
+    return (rows.withColumn(name, F.lag("_value").over(own)).where("_carried is null").drop("_segment", "_value", "_carried"))
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: str, crowded: int = 10_000) -> DataFrame:
+    """Every pair of a row of ``left`` and one of ``right`` with the same ``on``, when single keys may have very many on both sides.
+
+    A key with more than ``crowded`` rows on a side has that side cut into parts;
+    each part meets each part of the other side in a group of its own.
+    """
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(on).agg(F.ceil(F.count("*") / crowded).cast("int").alias(name))
+
+    hot = parts(left, "_rows").join(parts(right, "_columns"), on).where("_rows > 1 or _columns > 1")
+
+    def cut(df: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.coalesce(F.pmod(F.xxhash64(*df.columns), F.col(own)).cast("int"), F.lit(0))
+        every = F.explode(F.coalesce(F.sequence(F.lit(0), F.col(other) - 1), F.array(F.lit(0))))
+        return (df.join(hot, on, "left").select(*df.columns, part.alias(f"{own}_part"), every.alias(f"{other}_part")))
+
+    return (cut(left, "_rows", "_columns").join(cut(right, "_columns", "_rows"), [on, "_rows_part", "_columns_part"])
+            .drop("_rows_part", "_columns_part"))

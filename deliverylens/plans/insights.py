@@ -12,7 +12,7 @@ from deliverylens.functions.tariff import DEFAULT_TARIFF, MonthTariff, DatedTari
 from deliverylens.operators import audience as aud
 from deliverylens.operators import finance as fin
 from deliverylens.operators.orders import distinct_orders, live_create_rows, order_values
-from deliverylens.operators.skew import exact_quantiles
+from deliverylens.operators.skew import exact_quantiles, with_previous
 from deliverylens.sources.schemas import ACCEPT, CANCEL, CREATE, DELIVER
 from deliverylens.sources.tables import DeliveryTables
 
@@ -201,11 +201,13 @@ def cancel_lag(t: DeliveryTables) -> DataFrame:
             .select(*keys, "canceled", "p50_minutes", "p90_minutes", "p99_minutes", "max_minutes").orderBy(keys))
 
 
-def repeat_purchase_interval(t: DeliveryTables) -> DataFrame:
-    """Per day, the days since the buyer's previous live order, for every live order but a buyer's first."""
+def repeat_purchase_interval(t: DeliveryTables, crowded: int = 1_000_000) -> DataFrame:
+    """Per day, the days since the buyer's previous live order, for every live order but a buyer's first.
+
+    The orders of a buyer with more than ``crowded`` of them are put in order hour by hour.
+    """
     placed = live_create_rows(t.user_actions).groupBy("user_id", "order_id").agg(F.min("time").alias("time"))
-    own = Window.partitionBy("user_id").orderBy("time", "order_id")
-    gaps = (placed.withColumn("before", F.lag("time").over(own)).filter(F.col("before").isNotNull())
+    gaps = (with_previous(placed, ["user_id"], ["time", "order_id"], "time", "before", crowded=crowded).filter(F.col("before").isNotNull())
             .select(F.to_date("time").alias("date"), (_micros("before", "time") / 86400e6).alias("days")))
     percents = (25, 50, 75, 90)
     quantiles = exact_quantiles(gaps, ["date"], "days", percents, bin_width=1 / 1440)

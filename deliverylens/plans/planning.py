@@ -79,7 +79,8 @@ def courier_shortage_by_hour(t: DeliveryTables) -> DataFrame:
 def courier_idle_time(ca: DataFrame) -> DataFrame:
     """Idle gaps of each courier and day: from a delivery that leaves them without an order to their next accept.
 
-    Gaps end with the day.  A courier's day is the largest group that one task orders.
+    Gaps end with the day.  One task orders an hour of a courier's events: what the hours
+    before and after it add (orders still held, the next accept and delivery) is carried over.
     """
     orders = courier_orders(ca)
     under_way = F.col("accepted") < F.col("delivered")
@@ -94,15 +95,24 @@ def courier_idle_time(ca: DataFrame) -> DataFrame:
     held_over = (orders.filter(under_way & (F.to_date("accepted") < F.to_date("delivered")))
                  .select("courier_id", F.explode(F.sequence(F.date_add(F.to_date("accepted"), 1), F.to_date("delivered"))).alias("date"))
                  .groupBy("courier_id", "date").agg(F.count("*").alias("held_over")))
-    day = Window.partitionBy("courier_id", "date").orderBy("time")
-    earlier, later = (day.rowsBetween(Window.unboundedPreceding, -1), day.rowsBetween(1, Window.unboundedFollowing))
-    held = (F.coalesce("held_over", F.lit(0)) + F.coalesce(F.sum("begun").over(earlier), F.lit(0))
-            - F.sum("ended").over(day.rowsBetween(Window.unboundedPreceding, 0)))
-    own = F.when(F.col("accepts"), F.col("time"))
-    gaps = (moments.join(held_over, ["courier_id", "date"], "left")
+    moments = moments.withColumns({"hour": F.hour("time"), "accept_time": F.when(F.col("accepts"), F.col("time")),
+                                   "delivery_time": F.when(F.col("delivers"), F.col("time"))})
+    hours = ["courier_id", "date", "hour"]
+    day = Window.partitionBy("courier_id", "date").orderBy("hour")
+    before, after = day.rowsBetween(Window.unboundedPreceding, -1), day.rowsBetween(1, Window.unboundedFollowing)
+    carried = (moments.groupBy(hours).agg(F.sum(F.col("begun") - F.col("ended")).alias("n"), F.min("accept_time").alias("a"),
+                                          F.min("delivery_time").alias("d"))
+               .join(held_over, ["courier_id", "date"], "left")
+               .select(*hours, (F.coalesce("held_over", F.lit(0)) + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("held_before"),
+                       F.min("a").over(after).alias("accept_after"), F.min("d").over(after).alias("delivery_after")))
+    hour = Window.partitionBy(hours).orderBy("time")
+    earlier, later = hour.rowsBetween(Window.unboundedPreceding, -1), hour.rowsBetween(1, Window.unboundedFollowing)
+    held = (F.col("held_before") + F.coalesce(F.sum("begun").over(earlier), F.lit(0))
+            - F.sum("ended").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+    gaps = (moments.join(carried, hours)
             .withColumn("held", held)
-            .withColumn("next_accept", F.coalesce(own, F.min(own).over(later)))
-            .withColumn("next_delivery", F.min(F.when(F.col("delivers"), F.col("time"))).over(later))
+            .withColumn("next_accept", F.coalesce("accept_time", F.min("accept_time").over(later), "accept_after"))
+            .withColumn("next_delivery", F.coalesce(F.min("delivery_time").over(later), "delivery_after"))
             .withColumn("idle", F.when(F.col("delivers") & (F.col("held") == 0)
                                        & (F.col("next_delivery").isNull() | (F.col("next_delivery") > F.col("next_accept"))),
                                        _minutes("time", "next_accept"))))
