@@ -3,9 +3,9 @@
 ``folder`` holds the four raw tables as ``<name>.parquet``.  Queries that
 write tables or run streams put their output under :func:`output_root`: the
 ``deliverylens.output.dir`` setting when present, else a ``deliverylens``
-folder inside the cluster's shared checkpoint folder, else inside the
-session's warehouse folder.  Each such run gets a
-fresh sub-folder, so runs over different inputs never mix.
+folder inside the cluster's shared checkpoint folder, else inside a local
+session's warehouse folder.  Each such run gets a fresh sub-folder, so runs over
+different inputs never mix.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from deliverylens.plans import insights as ins
 from deliverylens.plans import jobs
 from deliverylens.plans import planning
 from deliverylens.plans import reports as rep
-from deliverylens.session import shared_dir
+from deliverylens.session import work_folder
 from deliverylens.sources.tables import load_tables, read_table
 from deliverylens.streaming import audience as audience_stream
 from deliverylens.streaming import hourly as hourly_stream
@@ -40,8 +40,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("deliverylens.output.dir", None)
     if configured:
         return configured
-    shared = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(shared, "deliverylens")
+    return os.path.join(work_folder(spark), "deliverylens")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

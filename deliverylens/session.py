@@ -7,6 +7,8 @@ UTC session zone for wall-clock timestamps) when they are unset.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -39,6 +41,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     return spark
 
 
+def work_folder(spark: SparkSession) -> str:
+    """The folder for tables that jobs write on the way: the shared checkpoint folder, or the warehouse of a local session.
+
+    On a cluster without a shared folder this raises an error: executors would write where others cannot read.
+    """
+    found = shared_dir(spark)
+    if found is None and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return found or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if one is set."""
     found = spark.sparkContext.getCheckpointDir()
