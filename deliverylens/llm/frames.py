@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deliverylens.session import shared_dir
+from deliverylens.session import work_folder
 
 ROWS_AT_ONCE = 500
 
@@ -30,8 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs only the tasks that read the table.
     """
     spark = df.sparkSession
-    root = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    path = os.path.join(root, "llm", f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(work_folder(spark), "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

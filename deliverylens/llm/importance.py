@@ -2,11 +2,12 @@
 
 Two generative models of hashed words and word pairs are counted: one over the
 whole corpus, one over a bounded sample of documents labelled good.  A
-document's log importance weight is the sum of its features' log ratios of
-target to raw probability.  Features count once per document, ratios above one
-count as one, so that length and repetition earn nothing, and ratios that chance
-could explain count as one too.  Documents are then drawn without replacement by
-Gumbel top-k: each weight gets Gumbel noise and the largest win.
+document's log importance weight has two parts: the sum of those log ratios of
+target to raw probability that tell against it beyond chance, and the mean of all
+its features' smoothed log ratios, by which a document that resembles the good
+ones gains.  Features count once per document, so repetition earns nothing, and
+neither does length.  Documents are then drawn without replacement by Gumbel
+top-k: each weight gets Gumbel noise and the largest win.
 
 Every feature is counted in two tables under independent hashes and takes the
 milder of its two ratios, so a harmless word does not suffer from sharing a
@@ -27,6 +28,7 @@ BITS = 19  # of a bucket number
 BUCKETS = 1 << BITS
 MOST_TARGETS = 20_000  # about so many labelled documents fit the target model
 LEAST_RATIO, DEVIATIONS = 0.3, 4.0  # what a log ratio must exceed, and by how many standard deviations
+SMOOTHING, RESEMBLANCE = 2.0, 10.0  # documents added to every count of the smoothed ratios, and what their mean weighs
 SHARPNESS = 8.0  # power applied to the weights before drawing
 
 
@@ -57,17 +59,24 @@ def count_features(docs: DataFrame, targets: set) -> tuple[np.ndarray, np.ndarra
     return raw, good
 
 
-def log_ratios(raw: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Log of target to raw probability per table and bucket; zero where positive or within chance."""
-    expected = (raw + 1.0) * (good.sum() / max(raw.sum(), 1))
+def log_ratios(raw: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log of target to raw probability per table and bucket: where it is negative beyond chance (else zero), and smoothed."""
+    share = good.sum() / max(raw.sum(), 1)
+    expected = (raw + 1.0) * share
     ratio = np.log((good + 1) / (expected + 1))
     telling = (ratio < -LEAST_RATIO) & (expected - good > DEVIATIONS * np.sqrt(expected))
-    return np.where(telling, ratio, 0).astype(np.float32)
+    smoothed = np.log((good + SMOOTHING) / (raw * share + SMOOTHING))
+    return np.where(telling, ratio, 0).astype(np.float32), smoothed.astype(np.float32)
 
 
-def log_weight(text: str | None, ratios: np.ndarray) -> float:
+def log_weight(text: str | None, ratios: tuple[np.ndarray, np.ndarray]) -> float:
     first, second = features(text)
-    return float(np.maximum(ratios[0][first], ratios[1][second]).sum())
+    if not len(first):
+        return 0.0
+    against, smoothed = ratios
+    a, b = smoothed[0][first], smoothed[1][second]
+    mild = np.where(np.abs(a) < np.abs(b), a, b)
+    return float(np.maximum(against[0][first], against[1][second]).sum() + RESEMBLANCE * mild.mean())
 
 
 def gumbel(key: Column, seed: int) -> Column:
@@ -97,8 +106,8 @@ def resample(docs: DataFrame, labels: DataFrame, size: int | None = None, seed:
     """``doc_id, log_weight, kept`` for every row of ``docs``.
 
     ``labels`` has ``doc_id, quality, toxic``; good documents are those of quality
-    1 that are not toxic.  ``size`` documents are kept, by default the sum of all
-    sharpened weights: the number of good documents that the corpus is worth.
+    1 that are not toxic.  ``size`` documents are kept, by default the same share of
+    all as good ones have among the labelled.
     Null and wordless texts weigh one; ties at the threshold are all kept;
     without good labels every weight is one.
     """
@@ -111,6 +120,7 @@ def resample(docs: DataFrame, labels: DataFrame, size: int | None = None, seed:
     sharp = SHARPNESS * F.col("log_weight")
     keyed = stored(weighed.withColumn("key", sharp + gumbel(F.col("doc_id"), seed)), "weights")
     if size is None:
-        size = round(keyed.agg(F.sum(F.exp(sharp))).first()[0] or 0)
+        labelled = labels.where("doc_id is not null").select("doc_id").distinct().count()
+        size = round(keyed.count() * good.count() / labelled) if targets else keyed.count()
     least = kth_largest(keyed, "key", size) if size and not keyed.isEmpty() else float("inf")
     return keyed.select("doc_id", "log_weight", (F.col("key") >= least).alias("kept"))

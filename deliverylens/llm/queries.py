@@ -16,7 +16,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.session import shared_dir
+from deliverylens.session import work_folder
 
 from . import (bpe, decontaminate, html_text, importance, line_dedup, merkle, packing, quality_rules, repeats, scoring, search,
                simhash, token_files)
@@ -38,7 +38,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token ids and returns each one's place, length and checksum, read from the files."""
-    path = "/".join([shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir"), "llm", f"tokens-{uuid.uuid4().hex}"])
+    path = os.path.join(work_folder(spark), "llm", f"tokens-{uuid.uuid4().hex}")
     token_files.write_tokens(read_texts(spark, folder), path, tokenizer_file("word_bpe_49k.json"))
     return token_files.read_tokens(spark, path, convert=zlib.crc32, fields="ids_crc32 long")
 

@@ -80,13 +80,6 @@ class Encoder:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.words.__getitem__, self.find(text.lower() if self.lower else text)))
 
-    def first(self, word: str) -> int:
-        """The first id of a text; 0 if it has none."""
-        text = word.lower() if self.lower else word
-        found = self.find(text, 0, 64) if text.isascii() else None
-        ids = self.words[found[0]] if found and len(found[0]) < 64 else self.encode(word)
-        return int.from_bytes(ids[:4], "little")
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
