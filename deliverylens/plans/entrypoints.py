@@ -254,6 +254,10 @@ def profit_by_tariff_period(spark, folder):
     return ins.profit_by_tariff_period(rep.gross_profit(_t(spark, folder)))
 
 
+def profit_change_drivers(spark, folder):
+    return ins.profit_change_drivers(_t(spark, folder))
+
+
 def orders_per_paying_user(spark, folder):
     return ins.orders_per_paying_user(_t(spark, folder))
 
@@ -337,6 +341,10 @@ def product_companions(spark, folder):
     return cust.product_companions(_t(spark, folder))
 
 
+def personal_offers(spark, folder):
+    return cust.personal_offers(_t(spark, folder))
+
+
 def basket_mix(spark, folder):
     return cust.basket_mix(_t(spark, folder))
 
@@ -346,6 +354,10 @@ def courier_shortage_by_hour(spark, folder):
     return planning.courier_shortage_by_hour(_t(spark, folder))
 
 
+def metric_alerts(spark, folder):
+    return planning.metric_alerts(_t(spark, folder))
+
+
 def courier_idle_time(spark, folder):
     return planning.courier_idle_time(read_table(spark, folder, "courier_actions"))
 

@@ -4,6 +4,8 @@ economics, break-even and tariff comparisons.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from deliverylens.functions.money import MONEY, pct, r2_ratio
 from deliverylens.functions.tariff import DEFAULT_TARIFF, MonthTariff, DatedTariff
 from deliverylens.operators import audience as aud
 from deliverylens.operators import finance as fin
-from deliverylens.operators.orders import distinct_orders, live_create_rows, order_values
+from deliverylens.operators.orders import cancelled_orders, distinct_orders, live_create_rows, order_totals, order_values
 from deliverylens.operators.skew import exact_quantiles, with_previous
 from deliverylens.sources.schemas import ACCEPT, CANCEL, CREATE, DELIVER
 from deliverylens.sources.tables import DeliveryTables
@@ -103,6 +105,41 @@ def profit_by_tariff_period(report: DataFrame, tariff: MonthTariff | DatedTariff
             .orderBy(F.col("period").desc()))
 
 
+def profit_change_drivers(t: DeliveryTables, tariff: MonthTariff | DatedTariff = DEFAULT_TARIFF) -> DataFrame:
+    """What changed the mean daily profit between the two tariffs (``driver, amount``), and the total change.
+
+    Each driver is priced with the others as they were before it: volumes at the old
+    tariff, tariffs at the new volumes.  Every order counts once.  There are no rows
+    unless both tariffs saw live orders.
+    """
+    live = distinct_orders(t.orders).join(cancelled_orders(t.user_actions), "order_id", "left_anti")
+    delivered = (t.courier_actions.filter(F.col("action") == DELIVER).join(live.select("order_id"), "order_id", "left_semi")
+                 .select("order_id", "courier_id", F.to_date("time").alias("date")).distinct())
+    per_courier = delivered.groupBy("date", "courier_id").agg(F.count("*").alias("n")).filter(F.col("n") >= tariff.bonus_threshold)
+    parts = [order_totals(live, t.products).groupBy("date").agg(F.count("*").alias("orders"), F.sum("value").alias("revenue"), F.sum("tax").alias("vat")),
+             delivered.select("order_id", "date").distinct().groupBy("date").agg(F.count("*").alias("deliveries")),
+             per_courier.groupBy("date").agg(F.count("*").alias("bonuses"))]
+    daily = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = ("orders", "revenue", "vat", "deliveries", "bonuses")
+
+    def mean(name: str, new: bool) -> F.Column:
+        own = tariff.is_new(F.col("date")) == F.lit(new)
+        days = F.count(F.when(own & (F.col("orders") > 0), F.lit(1)))
+        return F.try_divide(F.coalesce(F.sum(F.when(own, F.col(name))), F.lit(0)).cast("double"), days).alias(f"{name}{int(new)}")
+
+    old, new = tariff.old, tariff.new
+    amounts = {
+        "orders": "(orders1 - orders0) * revenue0 / orders0", "basket_value": "revenue1 - orders1 * revenue0 / orders0", "vat": "vat0 - vat1",
+        "assembly_volume": f"{old.assembly} * (orders0 - orders1)", "assembly_tariff": f"{old.assembly - new.assembly} * orders1",
+        "delivery_volume": f"{old.delivery} * (deliveries0 - deliveries1)", "bonus_volume": f"{old.bonus} * (bonuses0 - bonuses1)",
+        "bonus_tariff": f"{old.bonus - new.bonus} * bonuses1", "fixed_costs": f"{old.fixed - new.fixed}"}
+    if old.delivery != new.delivery:
+        amounts["delivery_tariff"] = f"{old.delivery - new.delivery} * deliveries1"
+    amounts["total"] = " + ".join(f"({a})" for a in amounts.values())
+    rows = [F.struct(F.lit(name).alias("driver"), F.expr(amount).cast("double").alias("amount")) for name, amount in amounts.items()]
+    return daily.agg(*[mean(c, n) for c in sums for n in (False, True)]).filter("orders0 > 0 and orders1 > 0").select(F.inline(F.array(*rows)))
+
+
 def orders_per_paying_user(t: DeliveryTables) -> DataFrame:
     """Cumulative live orders per cumulative new payer, per day with a live order."""
     ua = t.user_actions

@@ -145,3 +145,38 @@ def hourly_order_forecast(orders: DataFrame) -> DataFrame:
             .select("date", "hour", F.coalesce(level * F.col("n") / F.col("week"), F.lit(0.0)).alias("forecast"),
                     F.when(F.col("date") == F.col("last"), F.coalesce("actual", F.lit(0))).alias("actual"))
             .orderBy("date", "hour"))
+
+
+def metric_alerts(t: DeliveryTables) -> DataFrame:
+    """Clock hours whose orders, cancels, deliveries or working couriers leave their usual range.
+
+    An hour is judged by its share of the 24 hours before it, against the shares of
+    the same hour on the seven days before; the range is that of all but the most
+    extreme of these, widened by half as much again on both sides.  Hours without a
+    full week before them are not judged.
+    """
+    def events(log: DataFrame, metric: str, what: str, *actions: str) -> DataFrame:
+        return (log.filter(F.col("action").isin(*actions)).select(_hour("time").alias("hour"), what).distinct()
+                .groupBy("hour").agg(F.lit(metric).alias("metric"), F.count("*").alias("value")))
+
+    created = (distinct_orders(t.orders.select("order_id", "creation_time")).groupBy(_hour("creation_time").alias("hour"))
+               .agg(F.lit("orders").alias("metric"), F.count("*").alias("value")))
+    counts = (created.unionByName(events(t.user_actions, "cancels", "order_id", CANCEL))
+              .unionByName(events(t.courier_actions, "deliveries", "order_id", DELIVER))
+              .unionByName(events(t.courier_actions, "couriers", "courier_id", ACCEPT, DELIVER)))
+    first, last = (F.to_date(f("creation_time")).cast("timestamp_ntz") for f in (F.min, F.max))
+    hours = (t.orders.agg(first.alias("first"), last.alias("last")).filter("first is not null")
+             .select(F.explode(F.expr("sequence(first, last + INTERVAL '23' HOUR, INTERVAL '1' HOUR)")).alias("hour"))
+             .select("hour", F.explode(F.array(*map(F.lit, ("orders", "cancels", "deliveries", "couriers")))).alias("metric")))
+    series = Window.partitionBy("metric").orderBy("hour")  # one row per hour
+    before = series.rowsBetween(-24, -1)
+    shares = (hours.join(counts, ["hour", "metric"], "left").na.fill(0, ["value"])
+              .withColumn("total", F.when(F.count("*").over(before) == 24, F.sum("value").over(before)))
+              .withColumn("share", F.when(F.col("total") > 0, F.col("value") / F.col("total"))))
+    usual = shares.withColumn("usual", F.array_sort(F.array_compact(F.array(*[F.lag("share", 24 * day).over(series) for day in range(1, 8)]))))
+    judged = usual.filter("share is not null and size(usual) = 7").withColumns({"a": F.col("usual")[1], "b": F.col("usual")[5]})
+    margin = 1.5 * (F.col("b") - F.col("a"))
+    ranged = judged.withColumns({"low": F.round((F.col("a") - margin) * F.col("total"), 6), "high": F.round((F.col("b") + margin) * F.col("total"), 6)})
+    # A value that equals a bound but for rounding is no alert.
+    alert = F.when(F.col("value") < F.col("low") - 1e-6, "low").when(F.col("value") > F.col("high") + 1e-6, "high").otherwise("none")
+    return ranged.select("hour", "metric", "value", "low", "high", alert.alias("alert")).orderBy("hour", "metric")
