@@ -23,6 +23,7 @@ from deliverylens.operators import couriers as cour
 from deliverylens.operators import finance as fin
 from deliverylens.operators import orders as ords
 from deliverylens.plans import customers as cust
+from deliverylens.plans import drivers
 from deliverylens.plans import insights as ins
 from deliverylens.plans import jobs
 from deliverylens.plans import planning
@@ -354,6 +355,10 @@ def courier_shortage_by_hour(spark, folder):
     return planning.courier_shortage_by_hour(_t(spark, folder))
 
 
+def cancel_drivers(spark, folder):
+    return drivers.cancel_drivers(_t(spark, folder))
+
+
 def metric_alerts(spark, folder):
     return planning.metric_alerts(_t(spark, folder))
 
