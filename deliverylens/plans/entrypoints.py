@@ -342,6 +342,10 @@ def product_companions(spark, folder):
     return cust.product_companions(_t(spark, folder))
 
 
+def next_order_probability(spark, folder):
+    return cust.next_order_probability(_t(spark, folder))
+
+
 def personal_offers(spark, folder):
     return cust.personal_offers(_t(spark, folder))
 
