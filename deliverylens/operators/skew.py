@@ -57,6 +57,27 @@ def smaller_share(df: DataFrame, value: str, parts: int, bin_width: int | None =
             .select(value, F.floor(parts * (F.col("below") + F.col("within")) / F.col("total")).alias("part")))
 
 
+def _segment(time: str, seconds: int) -> F.Column:
+    """The number of the stretch of so many ``seconds`` that a wall-clock time lies in."""
+    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)) / seconds)
+
+
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: F.Column, name: str, seconds: int = 60) -> DataFrame:
+    """``df`` with the sum of ``value`` over the rows of the same ``keys`` up to this one, in ``order``.
+
+    ``order`` begins with a time and leaves no ties.  One task sums a stretch of
+    ``seconds``; the totals of the stretches before it are added.
+    """
+    keys = list(keys)
+    own = Window.partitionBy(*keys, "_segment").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumn("_segment", _segment(order[0], seconds)).withColumn("_value", value)
+    earlier = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*keys, "_segment").agg(F.sum("_value").alias("_total"))
+              .select(*keys, "_segment", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
+    return (rows.withColumn(name, F.sum("_value").over(own)).join(before, [*keys, "_segment"])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_segment", "_value", "_before"))
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str, seconds: int = 3600,
                   crowded: int = 1_000_000) -> DataFrame:
     """``df`` with the ``column`` of the row before, in ``order``, among the rows of the same ``keys``; NULL for the first.
@@ -67,8 +88,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
     """
     keys, order = list(keys), list(order)
     hot = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > crowded).select(*keys, F.lit(True).alias("_hot"))
-    segment = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(order[0])) / seconds)
-    rows = df.join(hot, keys, "left").withColumn("_segment", F.when(F.col("_hot"), segment))
+    rows = df.join(hot, keys, "left").withColumn("_segment", F.when(F.col("_hot"), _segment(order[0], seconds)))
     last = F.max(F.struct(*order, F.col(column).alias("_value"))).alias("_last")
     following = F.lead("_segment").over(Window.partitionBy(*keys).orderBy("_segment"))
     carried = (rows.where("_hot").groupBy(*keys, "_segment").agg(last).withColumn("_segment", following)

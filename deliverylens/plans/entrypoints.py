@@ -371,6 +371,10 @@ def courier_idle_time(spark, folder):
     return planning.courier_idle_time(read_table(spark, folder, "courier_actions"))
 
 
+def dispatch_plan(spark, folder):
+    return planning.dispatch_plan(read_table(spark, folder, "courier_actions"), run_folder(spark, "dispatch_plan"))
+
+
 def hourly_order_forecast(spark, folder):
     return planning.hourly_order_forecast(read_table(spark, folder, "delivery_orders"))
 

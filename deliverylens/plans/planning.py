@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.money import pct
 from deliverylens.operators.orders import distinct_orders
+from deliverylens.operators.skew import with_running_total
 from deliverylens.sources.schemas import ACCEPT, CANCEL, DELIVER
+from deliverylens.sources.sinks import stored
 from deliverylens.sources.tables import DeliveryTables
 
 PROFILE_DAYS = 7
@@ -121,6 +123,43 @@ def courier_idle_time(ca: DataFrame) -> DataFrame:
                  F.max("idle").alias("longest_minutes")))
 
 
+def dispatch_plan(ca: DataFrame, folder: str) -> DataFrame:
+    """Each day's trips dealt to the fewest couriers that can serve them, who wait for the next trip in a queue.
+
+    An order's trip lasts from its first accept to its first delivery, whoever made them, and
+    belongs to the day it starts on.  As the queue keeps its order, nobody has to replay it: with
+    ``couriers`` waiting at first, the day's trip number n goes to courier n or, beyond those, to
+    whoever ended the day's trip number n - couriers, counted by their ends.  These links from
+    trip to earlier trip are followed twice as far each time, until all lead to a day's first
+    trips.  Tables written on the way lie below ``folder``.
+    """
+    action, one = F.col("action"), F.lit(1)
+    trips = (ca.filter(action.isin(ACCEPT, DELIVER)).groupBy("order_id")
+             .agg(F.min(F.when(action == ACCEPT, F.col("time"))).alias("start_time"),
+                  F.min(F.when(action == DELIVER, F.col("time"))).alias("end_time"))
+             .filter("start_time < end_time").withColumn("date", F.to_date("start_time")))
+    trips = with_running_total(trips, ["date"], ["start_time", "order_id"], one, "nth_start")
+    trips = stored(with_running_total(trips, ["date"], ["end_time", "order_id"], one, "nth_end"), folder, "trips")
+
+    changes = (trips.select("date", F.inline(F.array(F.struct(F.col("start_time").alias("time"), one.alias("change")),
+                                                     F.struct(F.col("end_time").alias("time"), F.lit(-1).alias("change")))))
+               .groupBy("date", "time").agg(F.sum("change").alias("change")))
+    fleet = (with_running_total(changes, ["date"], ["time"], F.col("change"), "under_way")
+             .groupBy("date").agg(F.max("under_way").alias("couriers")))
+    trips = trips.join(fleet, "date")
+    ended = trips.select("date", (F.col("nth_end") + F.col("couriers")).alias("nth_start"), F.col("nth_start").alias("courier"))
+    links = stored(trips.select("date", "nth_start", "couriers").join(ended, ["date", "nth_start"], "left")
+                   .withColumn("courier", F.coalesce("courier", "nth_start")), folder, "links-0")
+    step = 0
+    while not links.filter("courier > couriers").isEmpty():
+        step += 1
+        further = links.select("date", F.col("nth_start").alias("courier"), F.col("courier").alias("further"))
+        links = stored(links.join(further, ["date", "courier"]).select("date", "nth_start", "couriers", F.col("further").alias("courier")),
+                       folder, f"links-{step}")
+    return (trips.drop("couriers").join(links, ["date", "nth_start"])
+            .select("date", "order_id", "start_time", "end_time", "courier", "couriers"))
+
+
 def hourly_order_forecast(orders: DataFrame) -> DataFrame:
     """Expected orders per hour of the latest day, as a test, and of the day after it.
 

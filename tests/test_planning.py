@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
 
 from deliverylens.operators.reconcile import order_faults
 from deliverylens.plans import planning
@@ -18,6 +20,36 @@ def test_idle_time_counts_gaps_within_a_day(spark):
                    (11, d("08-31")): (0, 0.0, None), (12, d("09-03")): (0, 0.0, None)}
 
 
+def test_dispatch_plan_equals_a_replayed_queue(spark, scratch):
+    # Made-up trips on a grid of five minutes, so that many start and end together; some last past midnight.
+    rng, start = random.Random(5), dt.datetime(2022, 9, 1, 20)
+    rows = []
+    for order in range(300):
+        begin = start + dt.timedelta(minutes=5 * rng.randrange(100))
+        end = begin + dt.timedelta(minutes=5 * rng.randrange(12))
+        rows += [(rng.randrange(9), order, "accept_order", begin), (rng.randrange(9), order, "deliver_order", end)] * rng.choice((1, 1, 2))
+    rows += [(1, 900, "accept_order", start), (1, 901, "deliver_order", start), (1, 902, "Accept_Order", start)]
+    trips = defaultdict(list)
+    for order in range(300):
+        begin, end = (min(r[3] for r in rows if r[1:3] == (order, action)) for action in ("accept_order", "deliver_order"))
+        if begin < end:
+            trips[begin.date()].append((begin, order, end))
+    expected = {}
+    for date, day in trips.items():
+        couriers = max(sum(b <= t < e for b, _, e in day) for t, _, _ in day)
+        line, out = list(range(1, couriers + 1)), []
+        for begin, order, end in sorted(day):
+            back = sorted(x for x in out if x[0] <= begin)
+            out = [x for x in out if x[0] > begin]
+            line += [courier for _, _, courier in back]
+            courier = line.pop(0)
+            out.append((end, order, courier))
+            expected[order] = (date, order, begin, end, courier, couriers)
+    got = planning.dispatch_plan(tables(spark, ca=rows).courier_actions, scratch + "/plan").collect()
+    assert len(got) == len(expected) and {r.order_id: tuple(r) for r in got} == expected
+    assert planning.dispatch_plan(tables(spark).courier_actions.limit(0), scratch + "/empty").count() == 0
+
+
 def test_shortage_by_hour(spark):
     got = {r.hour: tuple(r)[1:] for r in planning.courier_shortage_by_hour(tables(spark)).collect()}
     assert got[dt.datetime(2022, 8, 31, 10)] == (2, 1, 50, 0.5, 1, 1)
