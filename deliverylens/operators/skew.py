@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def spread_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "left", salts: int = 16) -> DataFrame:
+def spread_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``many`` with ``few``, whose keys are unique, when single keys may hold a large share of ``many``.
 
-    Each row of ``many`` goes to one of ``salts`` copies of its partner in ``few``,
-    so the rows of a hot key spread over as many tasks.
+    Adaptive execution cuts up the rows of a hot key, wherever shuffling shows one, and
+    copies only that part of ``few``.  It can do so only where both sides are shuffled for
+    this very join; a hash of the key as one more key makes sure of that, also when ``few``
+    was just aggregated by the same key.
     """
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
-    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    again = F.xxhash64(*on)
+    return many.withColumn("_again", again).join(few.withColumn("_again", again), [*on, "_again"], how).drop("_again")
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], bin_width: float) -> DataFrame:

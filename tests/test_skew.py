@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from deliverylens.operators import audience as aud
-from deliverylens.operators.skew import pair_up, with_previous
+from deliverylens.operators.skew import pair_up, spread_join, with_previous
 
 START = dt.datetime(2022, 8, 25, 10)
 LOG = "id long, order_id long, action string, time timestamp_ntz"
@@ -44,6 +44,26 @@ def test_one_instant_with_most_rows_of_both_logs(spark):
     assert sorted(map(tuple, found.collect())) == sorted((*p, first(1, p[1]), first(2, p[2])) for p in pairs)
 
 
+def test_hot_key_is_cut_up_while_joining(spark):
+    many = spark.range(200_000).select(F.when(F.col("id") % 10 < 8, 7).otherwise(F.col("id") % 1000).alias("k"), "id").repartition(16)
+    few = many.groupBy("k").agg(F.min("id").alias("least")).where("k <> 3")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = spread_join(many, few, ["k"])
+        rows = joined.collect()
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert joined.columns == ["k", "id", "least"] and len(rows) == 200_000
+    assert all(r.least == (None if r.k == 3 else 0 if r.k == 7 else r.k) for r in rows)
+
+
 def test_paired_rows_keep_repeats_and_drop_lone_keys(spark):
     left = spark.createDataFrame([(1, "a")] * 5 + [(2, "b"), (None, "n")], "k long, x string")
     right = spark.createDataFrame([(1, "c")] * 4 + [(3, "d"), (None, "n")], "k long, y string")
