@@ -20,7 +20,7 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     ``both_ways`` is the large-star step: neighbours larger than the node, over
     links in both directions.  Otherwise the node's smaller neighbours are
     linked (small-star).  Minimums are aggregated before the shuffle and joined
-    back with salt, so a node with very many links does not land in one task.
+    back by parts, so a node with very many links does not land in one task.
     """
     out = links.select(F.col("a").alias("node"), F.col("b").alias("next"))
     if both_ways:
