@@ -100,15 +100,17 @@ def courier_idle_time(ca: DataFrame) -> DataFrame:
     moments = moments.withColumns({"hour": F.hour("time"), "accept_time": F.when(F.col("accepts"), F.col("time")),
                                    "delivery_time": F.when(F.col("delivers"), F.col("time"))})
     hours = ["courier_id", "date", "hour"]
-    day = Window.partitionBy("courier_id", "date").orderBy("hour")
-    before, after = day.rowsBetween(Window.unboundedPreceding, -1), day.rowsBetween(1, Window.unboundedFollowing)
+    # What comes later is ordered backwards: Spark adds a row at a time to a frame that begins with the first row,
+    # but goes through a frame that ends with the last row anew for every row.
+    others = (Window.unboundedPreceding, -1)
+    before, after = (Window.partitionBy("courier_id", "date").orderBy(o).rowsBetween(*others) for o in (F.asc("hour"), F.desc("hour")))
     carried = (moments.groupBy(hours).agg(F.sum(F.col("begun") - F.col("ended")).alias("n"), F.min("accept_time").alias("a"),
                                           F.min("delivery_time").alias("d"))
                .join(held_over, ["courier_id", "date"], "left")
                .select(*hours, (F.coalesce("held_over", F.lit(0)) + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("held_before"),
                        F.min("a").over(after).alias("accept_after"), F.min("d").over(after).alias("delivery_after")))
     hour = Window.partitionBy(hours).orderBy("time")
-    earlier, later = hour.rowsBetween(Window.unboundedPreceding, -1), hour.rowsBetween(1, Window.unboundedFollowing)
+    earlier, later = hour.rowsBetween(*others), Window.partitionBy(hours).orderBy(F.desc("time")).rowsBetween(*others)
     held = (F.col("held_before") + F.coalesce(F.sum("begun").over(earlier), F.lit(0))
             - F.sum("ended").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
     gaps = (moments.join(carried, hours)

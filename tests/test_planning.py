@@ -20,6 +20,12 @@ def test_idle_time_counts_gaps_within_a_day(spark):
                    (11, d("08-31")): (0, 0.0, None), (12, d("09-03")): (0, 0.0, None)}
 
 
+def test_idle_time_goes_once_through_a_busy_hour(spark):
+    # A frame up to the last row is read anew for every row: with one very busy courier that takes the square of their events.
+    plan = planning.courier_idle_time(tables(spark).courier_actions)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_dispatch_plan_equals_a_replayed_queue(spark, scratch):
     # Made-up trips on a grid of five minutes, so that many start and end together; some last past midnight.
     rng, start = random.Random(5), dt.datetime(2022, 9, 1, 20)
