@@ -44,6 +44,17 @@ def test_one_instant_with_most_rows_of_both_logs(spark):
     assert sorted(map(tuple, found.collect())) == sorted((*p, first(1, p[1]), first(2, p[2])) for p in pairs)
 
 
+def test_pairs_that_meet_once_are_not_shuffled(spark):
+    log = spark.createDataFrame([(1, 1, "x", START), (2, 2, "x", START), (2, 3, "x", START + dt.timedelta(hours=1))], LOG)
+    found = aud.coincident_actors(log.withColumnRenamed("id", "user_id"), log.withColumnRenamed("id", "courier_id"))
+    day = START.date()
+    assert sorted(map(tuple, found.collect())) == [(day, u, c, day, day) for u in (1, 2) for c in (1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    above_the_pairs = plan.children().apply(0).toString().split("Join")[0]
+    assert "Aggregate" not in above_the_pairs and "Aggregate" in plan.children().apply(1).toString().split("Join")[0]
+
+
 def test_hot_key_is_cut_up_while_joining(spark):
     many = spark.range(200_000).select(F.when(F.col("id") % 10 < 8, 7).otherwise(F.col("id") % 1000).alias("k"), "id").repartition(16)
     few = many.groupBy("k").agg(F.min("id").alias("least")).where("k <> 3")
