@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from deliverylens.session import work_folder
+from deliverylens.session import tune, work_folder
 
 
 def session(master: str, checkpoint: str | None):
@@ -21,3 +21,11 @@ def test_a_cluster_needs_a_shared_folder():
     for master in ("spark://host:7077", "yarn", "local-cluster[3,2,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             work_folder(session(master, None))
+
+
+def test_tasks_after_a_shuffle_stay_small_unless_the_session_says_otherwise():
+    key, own = "spark.sql.adaptive.advisoryPartitionSizeInBytes", {"spark.sql.session.timeZone": "Europe/Paris"}
+    for given, want in (({}, "16m"), ({key: "8m"}, "8m")):
+        settings = own | given
+        tune(SimpleNamespace(conf=SimpleNamespace(get=lambda k, default=None: settings.get(k, default), set=settings.__setitem__)))
+        assert settings[key] == want and settings["spark.sql.session.timeZone"] == "Europe/Paris"
