@@ -6,7 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from deliverylens.session import tune, work_folder
+from deliverylens import session as settings_of
+from deliverylens.session import INITIAL, tune, work_folder
+from deliverylens.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def session(master: str, checkpoint: str | None):
@@ -29,3 +32,24 @@ def test_tasks_after_a_shuffle_stay_small_unless_the_session_says_otherwise():
         settings = own | given
         tune(SimpleNamespace(conf=SimpleNamespace(get=lambda k, default=None: settings.get(k, default), set=settings.__setitem__)))
         assert settings[key] == want and settings["spark.sql.session.timeZone"] == "Europe/Paris"
+
+
+def test_shuffles_of_larger_tables_start_with_more_partitions(spark, monkeypatch):
+    before = spark.conf.get(INITIAL, None)
+    try:
+        read_table(spark, data_dir("sf0.001"), "user_actions")
+        assert spark.conf.get(INITIAL, None) == before  # a small table changes nothing
+        monkeypatch.setattr(settings_of, "BYTES_A_PARTITION", 100)
+        actions = read_table(spark, data_dir("sf0.001"), "user_actions")
+        assert int(spark.conf.get(INITIAL)) > 50
+        monkeypatch.setattr(settings_of, "BYTES_A_PARTITION", 1000)
+        read_table(spark, data_dir("sf0.001"), "products")
+        assert int(spark.conf.get(INITIAL)) > 50 and actions.groupBy("order_id").count().count() > 0
+    finally:
+        spark.conf.unset(INITIAL)
+
+
+def test_scans_are_cut_into_small_tasks():
+    settings = {"spark.sql.adaptive.enabled": "true"}
+    tune(SimpleNamespace(conf=SimpleNamespace(get=lambda k, default=None: settings.get(k, default), set=settings.__setitem__)))
+    assert settings["spark.sql.files.maxPartitionBytes"] == "32m"
