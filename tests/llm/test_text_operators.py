@@ -486,3 +486,18 @@ def test_repeats_of_odd_tables(spark, empty):
     odd = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, text, 0), (None, text, 0), (3, None, 0)], DOCS + ", kept int")
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in repeats.remove_repeats(odd).collect()) == [
         (0, 0), (1, 0), (1, 0), (2, len(text)), (3, 0)]
+
+
+def test_only_what_may_repeat_is_sent_and_compared():
+    import random
+
+    import pyarrow as pa
+
+    from deliverylens.llm import repeats
+    rng = random.Random(3)
+    text = "".join(rng.choices("abcdefgh ", k=100_000))  # made up for the test
+    block = pa.table({"doc_id": pa.array([1], pa.int64()), "text": [text]})
+    assert 0 < sum(map(len, repeats._anchors((pa.scalar(0),), block).column("hashes").to_pylist())) < len(text) / 3
+    anchor = b"an anchor of 24 bytes..."
+    one, two, other = (26, b"x" * 26 + anchor + b"y" * 26), (26, b"z" * 6 + b"x" * 20 + anchor + b"y" * 26), (0, anchor + b"w" * 26)
+    assert repeats.repeated_spans([{one: 1, two: 2, other: 3}]) == {two: [(6, 76)]}
