@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliverylens.operators.events import COUNTS, SUMS, order_events
@@ -23,8 +23,9 @@ from deliverylens.sources.folders import FolderTable
 
 ORDERS_PER_BLOCK = 1_000_000
 _KEYS = ["block", "order_id", "source", "actor_id", "date", "hour"]
-FACTS = (", ".join(["block long, order_id long, source string, actor_id long, date date, hour int",
-                    *[f"{c} long" for c in COUNTS], *[f"{c} decimal(28,2)" for c in SUMS]]))
+_KINDS = {**dict.fromkeys(COUNTS, "long"), **dict.fromkeys(SUMS, "decimal(28,2)")}
+FACTS = ", ".join(["block long, order_id long, source string, actor_id long, date date, hour int",
+                   *[f"{c} {kind}" for c, kind in _KINDS.items()]])
 
 
 def block_of(order_id: str | Column, orders_per_block: int = ORDERS_PER_BLOCK) -> Column:
@@ -34,15 +35,18 @@ def block_of(order_id: str | Column, orders_per_block: int = ORDERS_PER_BLOCK) -
 
 def added_up(facts: DataFrame) -> DataFrame:
     """One row per order, source, actor and hour."""
-    kinds = {**dict.fromkeys(COUNTS, "long"), **dict.fromkeys(SUMS, "decimal(28,2)")}
-    return facts.groupBy(_KEYS).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in kinds.items()])
+    return facts.groupBy(_KEYS).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in _KINDS.items()])
 
 
 def facts_of(user_actions: DataFrame, courier_actions: DataFrame, orders: DataFrame, products: DataFrame,
              orders_per_block: int = ORDERS_PER_BLOCK) -> DataFrame:
-    """The facts (:data:`FACTS`) that some rows of the three growing tables state; rows without an order state none."""
+    """The facts (:data:`FACTS`) that some rows of the three growing tables state; rows without an order state none.
+
+    They are not added up: few events of an order share their hour, so that would shuffle all of them to save little.
+    """
     rows = order_events(user_actions, courier_actions, orders, products).where("order_id is not null")
-    return added_up(rows.withColumn("block", block_of("order_id", orders_per_block)))
+    return rows.select(block_of("order_id", orders_per_block).alias("block"), *_KEYS[1:],
+                       *[F.col(c).cast(kind).alias(c) for c, kind in _KINDS.items()])
 
 
 class OrderLedger:
@@ -57,20 +61,22 @@ class OrderLedger:
         """Enter a batch and return the facts of the orders it names, before (``sign`` -1) and after it (1).
 
         Every fact carries its order's standing: ``user_rows``, whether it is
-        ``listed`` in the order table, ``cancelled`` and ``delivered``.  A batch that
-        is entered again gives the same changes.
+        ``listed`` in the order table, ``cancelled`` and ``delivered``.  An order's facts
+        may come in several rows that add up.  A batch that is entered again gives the
+        same changes.
         """
         self.facts.write(facts_of(user_actions, courier_actions, orders, products, self.orders_per_block), batch_id)
-        ids = (user_actions.select("order_id").unionByName(courier_actions.select("order_id"))
-               .unionByName(orders.select("order_id")).where("order_id is not null").distinct())
-        blocks = [r["block"] for r in ids.select(block_of("order_id", self.orders_per_block).alias("block")).distinct().collect()]
-        before, after = self.facts.read(blocks, batch_id), self.facts.read(blocks, batch_id + 1)
-        states = (added_up(before.join(ids, "order_id", "left_semi")).withColumn("sign", F.lit(-1))
-                  .unionByName(added_up(after.join(ids, "order_id", "left_semi")).withColumn("sign", F.lit(1))))
-        standing = states.groupBy("sign", "order_id").agg(
-            F.coalesce(F.sum(F.when(F.col("source") == "user", F.col("rows"))), F.lit(0)).alias("user_rows"),
-            F.max(F.col("source") == "order").alias("listed"),
-            (F.coalesce(F.max("cancels"), F.lit(0)) > 0).alias("cancelled"),
-            (F.coalesce(F.max("delivers"), F.lit(0)) > 0).alias("delivered"))
+        block = block_of("order_id", self.orders_per_block).alias("block")
+        named = user_actions.select(block).unionByName(courier_actions.select(block)).unionByName(orders.select(block))
+        blocks = [r["block"] for r in named.distinct().collect() if r["block"] is not None]
+        new = self.facts.read_batch(blocks, batch_id)
+        known = self.facts.read(blocks, batch_id).join(new.select("order_id"), "order_id", "left_semi")
+        states = (known.withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1))))
+                  .unionByName(new.withColumn("sign", F.lit(1))))
+        order = Window.partitionBy("sign", "order_id")
         self.facts.tidy(blocks, batch_id)
-        return states.join(standing, ["sign", "order_id"])
+        return states.select(
+            "*", F.coalesce(F.sum(F.when(F.col("source") == "user", F.col("rows"))).over(order), F.lit(0)).alias("user_rows"),
+            F.max(F.col("source") == "order").over(order).alias("listed"),
+            (F.coalesce(F.max("cancels").over(order), F.lit(0)) > 0).alias("cancelled"),
+            (F.coalesce(F.max("delivers").over(order), F.lit(0)) > 0).alias("delivered"))

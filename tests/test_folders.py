@@ -86,3 +86,10 @@ def test_changes_cover_the_batch_alone(spark, scratch):
     assert {(r["order_id"], r["sign"], r["cancelled"]) for r in changes.collect()} == {(1, -1, False), (1, 1, True)}
     assert blocks_read(changes) == {1}
     assert isinstance(changes.where("source = 'order'").first()["value"], Decimal)
+
+
+def test_new_facts_are_shuffled_once(spark, scratch):
+    t = tables(spark)
+    changes = OrderLedger(spark, scratch).changes(0, t.user_actions, t.courier_actions, t.orders, t.products)
+    assert changes.count() > 0
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
