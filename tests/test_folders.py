@@ -93,3 +93,16 @@ def test_new_facts_are_shuffled_once(spark, scratch):
     changes = OrderLedger(spark, scratch).changes(0, t.user_actions, t.courier_actions, t.orders, t.products)
     assert changes.count() > 0
     assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_many_rows_of_one_key_are_written_by_several_tasks(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/t", "block long, n long", "block")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        table.write(spark.range(0, 200_000, 1, 8).selectExpr("1L AS block", "xxhash64(id) AS n"), 0)
+    finally:
+        spark.conf.set(size, before)
+    found = table.read([1])
+    assert found.distinct().count() == 200_000 and len(found.inputFiles()) > 3
